@@ -21,6 +21,9 @@ CLOCK_PATTERN = r"^[0-9]+:[0-9]{2}$"
 
 SECONDS_PER_48 = 2880
 
+# A four-digit year not embedded in a longer run of digits.
+YEAR_PATTERN = r"(?:^|[^0-9])([0-9]{4})(?:[^0-9]|$)"
+
 
 def season_from_id(season_id: str | Column = "season_id") -> Column:
     """'22019' -> 2020: the integer after the first character, plus one."""
@@ -68,9 +71,10 @@ def season_split(season: str | Column = "season") -> Column:
 
 
 def season_from_source_file(source_file: str | Column = "source_file") -> Column:
-    """'00/odds-2014-15.xlsx' -> 2015: first four-digit year, plus one."""
+    """'00/odds-2014-15.xlsx' -> 2015: the first standalone four-digit
+    number (not part of a longer digit run such as a league code), plus one."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
-    return (F.regexp_extract(c, r"([0-9]{4})", 1).try_cast("int") + F.lit(1)).cast("int")
+    return (F.regexp_extract(c, YEAR_PATTERN, 1).try_cast("int") + F.lit(1)).cast("int")
 
 
 def season_label(season: str | Column) -> Column:
