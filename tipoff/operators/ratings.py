@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from tipoff.session import broadcast_if_small, ship_with_tasks
 
@@ -153,7 +154,7 @@ def _fold_series(names: pd.Series) -> pd.Series:
     return names.map(fold_name)
 
 
-fold_name_udf = pandas_udf(_fold_series, "string")
+fold_name_udf = pandas_udf(_fold_series, StringType())
 
 ship_with_tasks(__name__)
 

@@ -17,15 +17,26 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: st
     rewrites the same partitions with the same rows."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
+    mark_done(df.sparkSession, path)
 
 
-def stage_done(spark: SparkSession, path: str) -> bool:
-    """True when a stage's output at ``path`` was fully committed (its
-    _SUCCESS marker exists), so resumed jobs skip finished stages."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+    return jvm, hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Record that the stage writing ``path`` finished (a ``_DONE`` marker)."""
+    jvm, hpath, fs = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(hpath, "_DONE"), True).close()
+
+
+def stage_done(spark: SparkSession, path: str) -> bool:
+    """True when the stage writing ``path`` finished, so a resumed job can
+    skip it; a stage interrupted mid-write has no marker and runs again."""
+    jvm, hpath, fs = _fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_DONE")))
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
