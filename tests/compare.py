@@ -57,7 +57,27 @@ def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
     return rows_of(recs, columns)
 
 
+def _close(x: tuple, y: tuple) -> bool:
+    for u, v in zip(x, y):
+        if isinstance(u, float) and isinstance(v, float):
+            if not math.isclose(u, v, rel_tol=1e-9, abs_tol=2e-6):
+                return False
+        elif u != v:
+            return False
+    return True
+
+
 def diff(a: list[tuple], b: list[tuple]) -> tuple[list, list]:
+    """Rows only in ``a`` and rows only in ``b``, as multisets; floats that
+    differ only in their last rounded digit (summation order) still match."""
     from collections import Counter
     ca, cb = Counter(a), Counter(b)
-    return list((ca - cb).elements()), list((cb - ca).elements())
+    left, right = list((ca - cb).elements()), list((cb - ca).elements())
+    unmatched = []
+    for x in left:
+        hit = next((i for i, y in enumerate(right) if _close(x, y)), None)
+        if hit is None:
+            unmatched.append(x)
+        else:
+            right.pop(hit)
+    return unmatched, right

@@ -9,6 +9,10 @@ from tipoff.functions.columns import home_flag, season_from_id
 from tipoff.operators.dedupe import latest_per_key
 
 TEAM_GAME_KEY = ("game_id", "team_id")
+# Schedule columns carried by the current team-game table; team stat totals
+# other than points are not used downstream and are never read.
+TEAM_GAME_COLUMNS = ("game_id", "team_id", "league_id", "season_id", "team_abbreviation", "team_name",
+                     "game_date", "matchup", "wl", "pts", "fetched_at")
 
 
 def alias_map(team_aliases: DataFrame, used_by: str) -> DataFrame:
@@ -24,7 +28,7 @@ def team_games(schedule: DataFrame, team_aliases: DataFrame | None = None) -> Da
     With ``team_aliases``, a schedule name listed as a 'schedule' alias of its
     league is replaced by the regular name; other names stay as given.
     """
-    tg = (latest_per_key(schedule, TEAM_GAME_KEY, ["fetched_at"])
+    tg = (latest_per_key(schedule, TEAM_GAME_KEY, ["fetched_at"], TEAM_GAME_COLUMNS)
           .withColumn("season", season_from_id("season_id"))
           .withColumn("home", home_flag("matchup")))
     if team_aliases is not None:
@@ -47,10 +51,14 @@ def games_played_before(tg: DataFrame) -> DataFrame:
 
 
 def game_shapes(tg: DataFrame) -> DataFrame:
-    """Per game: team rows, distinct dates, least league and season, first date."""
+    """Per game: team rows, distinct dates, least league and season, first date.
+
+    ``dates`` is 1 when every row has the same date and 2 otherwise, from the
+    least and greatest date; a distinct count would add a second shuffle.
+    """
     return tg.groupBy("game_id").agg(
         F.count(F.lit(1)).alias("team_rows"),
-        F.count_distinct("game_date").alias("dates"),
+        F.when(F.min("game_date") == F.max("game_date"), F.lit(1)).otherwise(F.lit(2)).alias("dates"),
         F.min("league_id").alias("league_id"),
         F.min("season").alias("season"),
         F.min("game_date").alias("game_date"),

@@ -15,14 +15,17 @@ def extract_lineups(form: DataFrame, sub_by: str = "game") -> DataFrame:
 
     ``sub_by='game'`` takes the bench player with the most seconds in this
     game; ``sub_by='prior'`` the one with the most season seconds before the
-    game, which is known in advance. Ties go to the lower player_id. Both
-    windows group by team game, so a group is one team's box score.
+    game, which is known in advance. Ties go to the lower player_id.
+
+    The window groups by team game only, with bench rows ordered first, so
+    the slot ranking that follows reuses its partitioning: one shuffle for
+    both, and a group is one team's box score.
     """
     if sub_by not in ("game", "prior"):
         raise ValueError(f"sub_by must be 'game' or 'prior', not {sub_by!r}")
     bench = F.col("start_position").isNull()
     key = F.col("seconds") if sub_by == "game" else F.col("prior_seconds")
-    w = Window.partitionBy("game_id", "team_id", bench).orderBy(key.desc(), F.col("player_id").asc())
+    w = Window.partitionBy("game_id", "team_id").orderBy(bench.desc(), key.desc(), F.col("player_id").asc())
     ranked = form.withColumn("_is_sub", bench).withColumn("_rn", F.row_number().over(w))
     return (ranked.where(~F.col("_is_sub") | (F.col("_rn") == 1))
             .withColumn("position", F.coalesce(F.col("start_position"), F.lit("S")))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tipoff.functions.columns import DEFENSE_STATS, OFFENSE_STATS
 from tipoff.operators.features import OPP_RATINGS, OWN_RATINGS
 from tipoff.operators.lineups import SLOTS
+from tipoff.session import cut_lineage
 
 NON_INPUTS = ("game_id", "team_id", "season", "split", "team_pts")
 TOKEN_NAMES = ("C1", "F1", "F2", "G1", "G2", "S1", "HOME")
@@ -90,8 +91,11 @@ def standardize(vectors: DataFrame, fit_on: str | None = None) -> DataFrame:
 
     ``fit_on=None`` fits each split on itself; ``fit_on='train'`` fits once on
     the training split and applies it to all rows, which keeps later seasons'
-    statistics out of the inputs.
+    statistics out of the inputs. The vectors are materialized once (a
+    checkpoint in the session's checkpoint folder), so fitting and applying
+    do not each recompute the feature plan.
     """
+    vectors = cut_lineage(vectors)
     return apply_standardization(vectors, fit_standardization(vectors, fit_on))
 
 

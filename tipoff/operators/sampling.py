@@ -54,6 +54,8 @@ def assign_minibatches(df: DataFrame, keys: Sequence[str], epochs: Sequence[int]
         "_offset", F.coalesce(F.sum("_c").over(
             Window.partitionBy("epoch").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)))
+    # One offset row per (range partition, epoch): its size is set by the
+    # partition count and the epoch list, never by the data.
     out = local.join(F.broadcast(offsets.select("_part", "epoch", "_offset")), ["_part", "epoch"])
     pos = (F.col("_local") + F.col("_offset")).cast("long")
     return out.select(F.col("epoch").cast("int").alias("epoch"), *keys, pos.alias("position"),

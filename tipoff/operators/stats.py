@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 
 from tipoff.functions.columns import (RATE_STATS, clock_malformed, clock_to_seconds, per48)
 from tipoff.operators.dedupe import latest_per_key
-from tipoff.session import broadcast_if_small
 
 LINE_KEY = ("game_id", "team_id", "player_id")
+# Box-score columns carried by the current line table; team abbreviation,
+# city and the free-text comment (sometimes long) are never read.
+LINE_COLUMNS = ("game_id", "team_id", "player_id", "league_id", "player_name", "start_position", "min",
+                "fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "oreb", "dreb", "reb", "ast", "stl", "blk", "tov",
+                "pf", "pts", "plus_minus", "fetched_at")
 
 
 def current_lines(boxscores: DataFrame) -> DataFrame:
     """Latest fetch per (game_id, team_id, player_id), with seconds and a
     ``malformed`` flag for clock text of another shape."""
-    return (latest_per_key(boxscores, LINE_KEY, ["fetched_at"])
+    return (latest_per_key(boxscores, LINE_KEY, ["fetched_at"], LINE_COLUMNS)
             .withColumn("seconds", clock_to_seconds("min"))
             .withColumn("malformed", clock_malformed("min")))
 
@@ -104,8 +108,8 @@ def player_calendar(played: DataFrame) -> DataFrame:
 
     Days span the league season's first to last played date. Lines are first
     summed per player and day, the grid is generated per player from the
-    league-season bounds (a table of one row per league season, broadcast
-    after a size check), and one running window per player-season adds up the
+    league-season bounds (one row per league season, which AQE broadcasts by
+    its measured size), and one running window per player-season adds up the
     days strictly before each calendar day.
     """
     daily = played.groupBy("league_id", "season", "player_id", "game_date").agg(
@@ -114,7 +118,7 @@ def player_calendar(played: DataFrame) -> DataFrame:
     bounds = played.groupBy("league_id", "season").agg(
         F.min("game_date").alias("_lo"), F.max("game_date").alias("_hi"))
     players = played.select("league_id", "season", "player_id").distinct()
-    grid = (players.join(broadcast_if_small(bounds), ["league_id", "season"])
+    grid = (players.join(bounds, ["league_id", "season"])
             .select("league_id", "season", "player_id",
                     F.explode(F.sequence("_lo", "_hi")).alias("calendar_date")))
     joined = grid.join(daily.withColumnRenamed("game_date", "calendar_date"),

@@ -13,8 +13,11 @@ def build_session(app_name: str = "tipoff", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs rely on.
 
-    Dates and fetch times are compared in UTC, AQE re-plans joins and
-    coalesces small shuffles at run time, and the web UI stays off.
+    Dates and fetch times are compared in UTC and the web UI stays off. AQE
+    re-plans joins at run time: a side measured under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold`` is broadcast, larger
+    ones stay sort-merge joins whose skewed partitions are split, and small
+    shuffle partitions are coalesced.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -51,16 +54,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.cache()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after counting it; larger inputs join by shuffle.
-
-    Meant for dimension tables whose size follows leagues, seasons or files,
-    not games; the count makes the bound explicit instead of assumed.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
