@@ -83,3 +83,31 @@ def test_partitioned_write_replaces_only_its_partitions(spark):
     got = sorted((r["k"], r["season"], r["v"]) for r in spark.read.parquet(out).collect())
     assert got == [("a", 1, 1), ("c", 2, 5)]
     assert stage_done(spark, out)
+
+
+def test_raw_csv_export_reads_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="tipoff-csv-")
+    path = os.path.join(folder, "2015-boxscores.csv")
+    with open(path, "w") as f:
+        f.write(",GAME_ID,TEAM_ID,PLAYER_ID,PLAYER_NAME,START_POSITION,MIN,PTS,TO,EXTRA\n")
+        f.write("0,0021500001,5,9,Ann Bee,F,30:15,12.0,3,x\n")
+        f.write("1,0021500001,5,10,Cy Dee,,,,,y\n")
+        f.write("2,bad,5,11,Ed Fox,G,1:00,oops,0,z\n")
+    from tipoff.sources.files import read_raw_csv
+    rows = {r["player_id"]: r for r in read_raw_csv(spark, path, "boxscores").collect()}
+    assert rows[9]["game_id"] == 21500001 and rows[9]["pts"] == 12.0 and rows[9]["tov"] == 3.0
+    assert rows[10]["min"] is None and rows[10]["pts"] is None
+    assert rows[11]["game_id"] is None and rows[11]["pts"] is None
+    assert rows[9]["fetched_at"] is None
+
+
+def test_split_read_and_season_union(spark):
+    from tipoff.sources.files import read_split, union_seasons
+    out = os.path.join(tempfile.mkdtemp(prefix="tipoff-split-"), "f")
+    df = spark.createDataFrame([(1, "train", 2015), (2, "dev", 2019), (3, "train", 2016)],
+                               "k int, split string, season int")
+    write_partitioned(df, out, ["split", "season"])
+    assert sorted(r["k"] for r in read_split(spark, out, "train").collect()) == [1, 3]
+    assert [r["k"] for r in read_split(spark, out, "train", [2016]).collect()] == [3]
+    u = union_seasons([spark.createDataFrame([(1, "a")], "k int, x string"), spark.createDataFrame([(2,)], "k int")])
+    assert sorted((r["k"], r["x"]) for r in u.collect()) == [(1, "a"), (2, None)]

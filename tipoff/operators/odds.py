@@ -2,8 +2,8 @@
 
 A sheet lists one row per team and no year; rows 2i and 2i+1 of a file are one
 game. Nothing here windows over a whole file: the year roll-over comes from a
-per-file aggregate (the first January row, one row per file, which AQE
-broadcasts back by its measured size) and pairing from a group per (file,
+per-file aggregate (the first January row, one row per workbook, broadcast
+back) and pairing from a group per (file,
 pair number), so a file holding a large share of all rows is still spread
 over many tasks.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tipoff.functions.columns import no_negative_zero, pickem_number, season_from_source_file
 from tipoff.operators.games import alias_map
+from tipoff.session import per_league_season
 
 
 def infer_odds_dates(odds: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def infer_odds_dates(odds: DataFrame) -> DataFrame:
     day = (F.col("month_day") % 100).cast("int")
     jan = (odds.where(month == 1).groupBy("source_file")
            .agg(F.min("row_idx").alias("_first_jan")))
-    out = odds.join(jan, "source_file", "left")
+    out = odds.join(per_league_season(jan), "source_file", "left")
     season = season_from_source_file("source_file")
     rolled = F.col("_first_jan").isNotNull() & (F.col("row_idx") >= F.col("_first_jan"))
     year = F.when(rolled, season).otherwise(season - 1)

@@ -2,10 +2,9 @@
 
 Ratings use their own player code and are kept in file order (``row_idx``).
 Per player the operators work on that player's few rows (one per season,
-plus repeats). Target seasons are a table of one row per league season; the
-joins to it are left to AQE, which broadcasts it at run time by its measured
-size (no extra pass to count it) and otherwise splits a large league's
-partition with its skew-join handling.
+plus repeats). Target seasons are a table of one row per league season,
+broadcast to the joins that need them, so no join groups a whole league
+into one task.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from tipoff.session import ship_with_tasks
+from tipoff.session import per_league_season, ship_with_tasks
 
 # All rating values carried by a snapshot, in the order of the ratings file.
 RATING_VALUES = ("poss", "mp", "raptor_box_offense", "raptor_box_defense", "raptor_onoff_offense",
@@ -37,7 +36,7 @@ def target_seasons(played: DataFrame) -> DataFrame:
 def link_player_ids(ratings: DataFrame, crosswalk: DataFrame, targets: DataFrame) -> DataFrame:
     """Each ratings row, per target season of its league, with the box player
     ids of that league season carrying exactly its name (null if none)."""
-    r = (ratings.join(targets, "league_id")
+    r = (ratings.join(per_league_season(targets), "league_id")
          .select("league_id", "target_season", "row_idx",
                  F.col("player_id").alias("rating_player_id"), "player_name", "season"))
     cw = crosswalk.select("league_id", F.col("season").alias("target_season"), "player_name",
@@ -67,7 +66,7 @@ def select_rating_snapshot(ratings: DataFrame, targets: DataFrame) -> DataFrame:
              .agg(F.max_by(v, F.col("row_idx")).alias("last"),
                   F.max_by(F.when(F.col("season") != F.col("_last_season"), v),
                            F.when(F.col("season") != F.col("_last_season"), F.col("row_idx"))).alias("other")))
-    joined = cands.join(targets, "league_id")
+    joined = cands.join(per_league_season(targets), "league_id")
     pick = F.when(F.col("last.source_season") != F.col("target_season"), F.col("last")).otherwise(F.col("other"))
     return (joined.select("league_id", "target_season", F.col("player_id").alias("rating_player_id"),
                           pick.alias("s"))
@@ -86,7 +85,7 @@ def select_rating_snapshot_prior(ratings: DataFrame, targets: DataFrame) -> Data
     """
     value_type = ratings.select(_values_struct(ratings).alias("v")).schema["v"].dataType
     players = ratings.select("league_id", "player_id").distinct()
-    probes = (players.join(targets, "league_id")
+    probes = (players.join(per_league_season(targets), "league_id")
               .select("league_id", "player_id", F.col("target_season").alias("_season"),
                       F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_order"),
                       F.lit(None).cast(value_type).alias("v")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tipoff.functions.columns import (RATE_STATS, clock_malformed, clock_to_seconds, per48)
 from tipoff.operators.dedupe import latest_per_key
+from tipoff.session import per_league_season
 
 LINE_KEY = ("game_id", "team_id", "player_id")
 # Box-score columns carried by the current line table; team abbreviation,
@@ -57,22 +58,22 @@ def _sum_as_long(c: str, w) -> F.Column:
 def running_player_totals(played: DataFrame) -> DataFrame:
     """Season-to-date totals through each line's date, same-date lines included."""
     w = _season_window(0)
-    out = played.withColumn("total_seconds", _sum_as_long("seconds", w))
-    for s in RATE_STATS:
-        out = out.withColumn(f"total_{s}", _sum_as_long(s, w))
-    return out
+    return played.select("*", _sum_as_long("seconds", w).alias("total_seconds"),
+                         *[_sum_as_long(s, w).alias(f"total_{s}") for s in RATE_STATS])
 
 
 def with_prior_form(played: DataFrame) -> DataFrame:
     """Add ``prior_seconds`` and ``{stat}_per48`` from strictly earlier dates of
-    the season, any team; a line never sees its own date."""
+    the season, any team; a line never sees its own date.
+
+    All sums go into one projection (one Window operator), then the rates
+    into a second; chained ``withColumn`` calls would multiply planning work.
+    """
     w = _season_window(-1)
-    out = played.withColumn("prior_seconds", _sum_as_long("seconds", w))
-    for s in RATE_STATS:
-        out = out.withColumn(f"_prior_{s}", _sum_as_long(s, w))
-    for s in RATE_STATS:
-        out = out.withColumn(f"{s}_per48", per48(F.col(f"_prior_{s}"), F.col("prior_seconds")))
-    return out.drop(*[f"_prior_{s}" for s in RATE_STATS])
+    sums = played.select("*", _sum_as_long("seconds", w).alias("prior_seconds"),
+                         *[_sum_as_long(s, w).alias(f"_prior_{s}") for s in RATE_STATS])
+    rates = [per48(F.col(f"_prior_{s}"), F.col("prior_seconds")).alias(f"{s}_per48") for s in RATE_STATS]
+    return sums.select(*[c for c in sums.columns if not c.startswith("_prior_")], *rates)
 
 
 RATE_COLUMNS = [f"{s}_per48" for s in RATE_STATS]
@@ -108,8 +109,7 @@ def player_calendar(played: DataFrame) -> DataFrame:
 
     Days span the league season's first to last played date. Lines are first
     summed per player and day, the grid is generated per player from the
-    league-season bounds (one row per league season, which AQE broadcasts by
-    its measured size), and one running window per player-season adds up the
+    league-season bounds (one row per league season, broadcast), and one running window per player-season adds up the
     days strictly before each calendar day.
     """
     daily = played.groupBy("league_id", "season", "player_id", "game_date").agg(
@@ -118,16 +118,17 @@ def player_calendar(played: DataFrame) -> DataFrame:
     bounds = played.groupBy("league_id", "season").agg(
         F.min("game_date").alias("_lo"), F.max("game_date").alias("_hi"))
     players = played.select("league_id", "season", "player_id").distinct()
-    grid = (players.join(bounds, ["league_id", "season"])
+    grid = (players.join(per_league_season(bounds), ["league_id", "season"])
             .select("league_id", "season", "player_id",
                     F.explode(F.sequence("_lo", "_hi")).alias("calendar_date")))
     joined = grid.join(daily.withColumnRenamed("game_date", "calendar_date"),
                        ["league_id", "season", "player_id", "calendar_date"], "left")
     w = (Window.partitionBy("league_id", "season", "player_id").orderBy("calendar_date")
          .rowsBetween(Window.unboundedPreceding, -1))
-    out = joined.withColumn("prior_seconds", F.coalesce(F.sum("_d_seconds").over(w), F.lit(0)).cast("long"))
-    for s in RATE_STATS:
-        out = out.withColumn(f"_t_{s}", F.coalesce(F.sum(f"_d_{s}").over(w), F.lit(0)).cast("long"))
+    out = joined.select("league_id", "season", "player_id", "calendar_date",
+                        F.coalesce(F.sum("_d_seconds").over(w), F.lit(0)).cast("long").alias("prior_seconds"),
+                        *[F.coalesce(F.sum(f"_d_{s}").over(w), F.lit(0)).cast("long").alias(f"_t_{s}")
+                          for s in RATE_STATS])
     return out.select("league_id", "season", "calendar_date", "player_id", "prior_seconds",
                       *_rates_from_totals(out, "prior_seconds"))
 
