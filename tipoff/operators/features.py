@@ -15,6 +15,10 @@ from tipoff.operators.lineups import SLOTS, pivot_lineup
 # ratings and the opponent player's defensive ratings.
 OWN_RATINGS = ("raptor_offense", "raptor_onoff_offense", "war_total", "pace_impact")
 OPP_RATINGS = ("raptor_defense", "raptor_onoff_defense", "war_total", "pace_impact")
+# The wide preset carries these ten ratings for both lineups.
+WIDE_RATINGS = ("raptor_total", "raptor_box_offense", "raptor_box_defense", "raptor_onoff_defense",
+                "raptor_onoff_total", "raptor_offense", "raptor_defense", "war_total", "war_reg_season",
+                "pace_impact")
 
 
 def matchup_features(tg: DataFrame, slots: DataFrame,

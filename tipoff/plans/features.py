@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tipoff.functions.columns import DEFENSE_STATS, OFFENSE_STATS
 from tipoff.operators import modelinputs, sampling
-from tipoff.operators.features import OPP_RATINGS, OWN_RATINGS, matchup_features
+from tipoff.operators.features import OPP_RATINGS, OWN_RATINGS, WIDE_RATINGS, matchup_features
 from tipoff.operators.ratings import ZERO_FILLED
 from tipoff.plans.common import League
 
@@ -28,6 +28,11 @@ def rated_features(lg: League, sub_by: str = "game", mode: str = "any") -> DataF
                             OFFENSE_STATS, DEFENSE_STATS, OWN_RATINGS, OPP_RATINGS)
 
 
+def wide_features(lg: League) -> DataFrame:
+    return matchup_features(lg.team_games(), _rated_slots(lg, "game", "any"),
+                            OFFENSE_STATS, DEFENSE_STATS, WIDE_RATINGS, WIDE_RATINGS)
+
+
 def build_matchup_features(spark: SparkSession, root: str) -> DataFrame:
     """Base preset: own lineup offense and opponent lineup defense by slot."""
     return base_features(League(spark, root))
@@ -44,6 +49,12 @@ def build_matchup_features_prior(spark: SparkSession, root: str) -> DataFrame:
     return rated_features(League(spark, root), sub_by="prior", mode="prior")
 
 
+def build_matchup_features_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Wide preset: the base features plus ten prior ratings per slot player
+    for both lineups (33 values per slot)."""
+    return wide_features(League(spark, root))
+
+
 def assemble_feature_vector(spark: SparkSession, root: str) -> DataFrame:
     """Base rows as (x, y): 79 inputs in column-name order, label team points."""
     return modelinputs.assemble_vector(base_features(League(spark, root)))

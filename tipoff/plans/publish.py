@@ -85,7 +85,8 @@ def merge_refetches_into(spark: SparkSession, root: str, table: str) -> str:
 
 
 PRESETS = {"base": feature_jobs.base_features, "rated": feature_jobs.rated_features,
-           "prior": lambda lg: feature_jobs.rated_features(lg, sub_by="prior", mode="prior")}
+           "prior": lambda lg: feature_jobs.rated_features(lg, sub_by="prior", mode="prior"),
+           "wide": feature_jobs.wide_features}
 
 
 def publish_features(spark: SparkSession, root: str, out: str, preset: str = "base") -> str:
