@@ -80,21 +80,21 @@ def mirror_pairs(df: DataFrame, key: str = "game_id", order: str = "team_id",
                  payload: list[str] | None = None) -> DataFrame:
     """Mirror every two-row group of ``key`` into (row, other row) pairs.
 
-    One aggregate collects the two rows of a game (groups of any other size are
-    dropped), then each game expands into both orders. This costs one shuffle
-    on ``key`` and avoids a self-join.
+    One aggregate per game takes the row count and the first and last row
+    by ``order`` (``min_by``/``max_by``, combined map-side, so a dirty key
+    with many rows never collects them in one task); groups of any size but
+    two are dropped, and each game expands into both orders. One shuffle on
+    ``key``, no self-join.
     """
     cols = payload or [c for c in df.columns if c != key]
-    packed = df.select(key, F.struct(*cols).alias("r"))
-    grouped = (packed.groupBy(key)
-               .agg(F.count(F.lit(1)).alias("_n"),
-                    F.array_sort(F.collect_list("r"),
-                                 lambda a, b: F.when(a[order] < b[order], -1)
-                                 .when(a[order] > b[order], 1).otherwise(0)).alias("_rows"))
+    r = F.struct(*cols)
+    grouped = (df.groupBy(key)
+               .agg(F.count(F.lit(1)).alias("_n"), F.min_by(r, F.col(order)).alias("_a"),
+                    F.max_by(r, F.col(order)).alias("_b"))
                .where(F.col("_n") == 2))
     both = grouped.select(key, F.explode(F.array(
-        F.struct(F.col("_rows")[0].alias("own"), F.col("_rows")[1].alias("opp")),
-        F.struct(F.col("_rows")[1].alias("own"), F.col("_rows")[0].alias("opp")))).alias("p"))
+        F.struct(F.col("_a").alias("own"), F.col("_b").alias("opp")),
+        F.struct(F.col("_b").alias("own"), F.col("_a").alias("opp")))).alias("p"))
     return both.select(key, "p.own", "p.opp")
 
 

@@ -57,7 +57,7 @@ def _array_lit(values) -> F.Column:
 def apply_standardization(rows: DataFrame, stats: list[tuple[str | None, list, list]]) -> DataFrame:
     """Apply fitted (split, means, sds); a split of None applies to all rows.
 
-    Like a fitted scaler model, the statistics live on the driver: they are
+    Like a fitted scaler model, the statistics live on the Spark driver: they are
     two numbers per input position and group, whatever the row count.
     """
     mean = sd = None

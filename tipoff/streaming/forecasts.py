@@ -4,8 +4,9 @@ Forecasts arrive as files (re-issues and repeats included); the schedule,
 odds sheets and aliases are read in full once. Each micro-batch merges its
 forecasts into the current-forecast table (latest issued_at, then greatest
 forecast_id, per model, game and team) and regrades only the (model, game)
-pairs it touched, replacing their rows in a per-game outcome table; the
-counts are a sum over that table. Re-applying a batch after a restart
+pairs it touched. Both state tables are partitioned by a hash bucket of
+(model, game), so a batch reads and replaces only the buckets it touches;
+the counts are a sum over the per-game outcome table. Re-applying a batch after a restart
 gives the same tables, so no forecast is counted twice.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tipoff.operators import grading
 from tipoff.operators.dedupe import latest_per_key
+from tipoff.streaming.boxscores import bucket_of, replace_buckets
 
 CURRENT = ["model", "game_id", "team_id", "forecast_id", "predicted_pts", "issued_at"]
 
@@ -41,25 +43,28 @@ def grade_forecast_stream(spark: SparkSession, landing: str, schema, clean: Data
     out_path = os.path.join(state, "game_outcomes")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*CURRENT)
+        new = batch.select(*CURRENT).withColumn("bucket", bucket_of("model", "game_id")).cache()
+        hit = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        if not hit:
+            return
         cur = _read(spark, cur_path)
-        merged = new if cur is None else cur.select(*CURRENT).unionByName(new)
-        latest = latest_per_key(merged, ["model", "game_id", "team_id"], ["issued_at", "forecast_id"]).select(*CURRENT)
-        version = os.path.join(state, f"current_v{batch_id}")
-        latest.write.mode("overwrite").parquet(version)
-        spark.read.parquet(version).write.mode("overwrite").parquet(cur_path)
+        merged = new if cur is None else cur.where(F.col("bucket").isin(hit)).unionByName(new)
+        latest = latest_per_key(merged, ["model", "game_id", "team_id", "bucket"], ["issued_at", "forecast_id"])
+        replace_buckets(spark, latest.select(*CURRENT, "bucket"), cur_path, os.path.join(state, f"current_v{batch_id}"))
         touched = new.select("model", "game_id").distinct()
-        cur = spark.read.parquet(cur_path).join(touched, ["model", "game_id"], "left_semi")
+        cur = spark.read.parquet(cur_path).where(F.col("bucket").isin(hit)).join(touched, ["model", "game_id"],
+                                                                                  "left_semi")
         preds = cur.select("model", "game_id", "team_id", F.col("predicted_pts").alias("predicted"))
         rows = grading.market_rows(grading.game_pairs(grading.align_predictions(preds, clean)))
         graded = (rows.where((F.col("market") == "total") & (F.col("line") == "close") & (F.col("season") == season))
                   .select("model", "game_id", grading.bet_outcome(F.col("line_value"), F.col("actual"),
-                                                                   F.col("predicted"), F.lit(buffer)).alias("outcome")))
+                                                                   F.col("predicted"), F.lit(buffer)).alias("outcome"))
+                  .withColumn("bucket", bucket_of("model", "game_id")))
         old = _read(spark, out_path)
-        kept = graded if old is None else old.join(touched, ["model", "game_id"], "left_anti").unionByName(graded)
-        nxt = os.path.join(state, f"outcomes_v{batch_id}")
-        kept.write.mode("overwrite").parquet(nxt)
-        spark.read.parquet(nxt).write.mode("overwrite").parquet(out_path)
+        kept = graded if old is None else (old.where(F.col("bucket").isin(hit))
+                                           .join(touched, ["model", "game_id"], "left_anti").unionByName(graded))
+        replace_buckets(spark, kept, out_path, os.path.join(state, f"outcomes_v{batch_id}"))
+        new.unpersist()
 
     q = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch).parquet(landing)
          .writeStream.foreachBatch(apply).option("checkpointLocation", os.path.join(state, "checkpoint")).start())
@@ -70,7 +75,7 @@ def grade_forecast_stream(spark: SparkSession, landing: str, schema, clean: Data
 
 def outcome_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Per model: games, won, lost, pushed from the outcome table."""
-    return spark.read.parquet(out_path).groupBy("model").agg(
+    return spark.read.parquet(out_path).drop("bucket").groupBy("model").agg(
         F.count(F.lit(1)).alias("games"),
         F.count_if(F.col("outcome") == "won").alias("won"),
         F.count_if(F.col("outcome") == "lost").alias("lost"),
