@@ -25,10 +25,17 @@ LINE_COLUMNS = ("game_id", "team_id", "player_id", "league_id", "player_name", "
                 "pf", "pts", "plus_minus", "fetched_at")
 
 
-def current_lines(boxscores: DataFrame) -> DataFrame:
+# Columns the point-in-time form needs: identity, position, clock and the
+# thirteen rate stats.
+FORM_COLUMNS = ("game_id", "team_id", "player_id", "league_id", "player_name", "start_position", "min",
+                *RATE_STATS, "fetched_at")
+
+
+def current_lines(boxscores: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
     """Latest fetch per (game_id, team_id, player_id), with seconds and a
-    ``malformed`` flag for clock text of another shape."""
-    return (latest_per_key(boxscores, LINE_KEY, ["fetched_at"], LINE_COLUMNS)
+    ``malformed`` flag for clock text of another shape. ``columns`` are the
+    box-score columns carried (and read from the scan)."""
+    return (latest_per_key(boxscores, LINE_KEY, ["fetched_at"], columns)
             .withColumn("seconds", clock_to_seconds("min"))
             .withColumn("malformed", clock_malformed("min")))
 
@@ -41,7 +48,7 @@ def dated_lines(lines: DataFrame, tg: DataFrame) -> DataFrame:
 
 def played_lines(boxscores: DataFrame, tg: DataFrame) -> DataFrame:
     """Current, dated lines of players who played (clock M:SS, 0:00 included)."""
-    lines = current_lines(boxscores).where(F.col("seconds").isNotNull())
+    lines = current_lines(boxscores, FORM_COLUMNS).where(F.col("seconds").isNotNull())
     return dated_lines(lines, tg)
 
 

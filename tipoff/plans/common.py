@@ -25,9 +25,10 @@ class League:
         """Latest fetch per (game_id, team_id); ``named`` maps schedule aliases."""
         return games.team_games(self.raw.schedule, self.raw.team_aliases if named else None)
 
-    def lines(self) -> DataFrame:
-        """Latest fetch per (game_id, team_id, player_id), with seconds."""
-        return stats.current_lines(self.raw.boxscores)
+    def lines(self, columns=stats.LINE_COLUMNS) -> DataFrame:
+        """Latest fetch per (game_id, team_id, player_id), with seconds;
+        ``columns`` limits what is carried and read."""
+        return stats.current_lines(self.raw.boxscores, columns)
 
     def played(self) -> DataFrame:
         """Current, dated lines of players who played."""

@@ -26,4 +26,4 @@ def check_matchups(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_team_totals(spark: SparkSession, root: str) -> DataFrame:
     """Team games whose points differ from their players' points."""
     lg = League(spark, root)
-    return checks.reconcile_team_totals(lg.team_games(), lg.lines())
+    return checks.reconcile_team_totals(lg.team_games(), lg.lines(("game_id", "team_id", "player_id", "min", "pts", "fetched_at")))

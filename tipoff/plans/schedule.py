@@ -47,7 +47,7 @@ def season_summary(spark: SparkSession, root: str) -> DataFrame:
     """Games, teams, players, stat lines and date span per league season."""
     lg = League(spark, root)
     tg = lg.team_games()
-    lines = lg.lines().where(F.col("min").isNotNull()).join(
+    lines = lg.lines(("game_id", "team_id", "player_id", "min", "fetched_at")).where(F.col("min").isNotNull()).join(
         tg.select("game_id", "team_id", "league_id", "season").withColumnRenamed("league_id", "_tg_league"),
         ["game_id", "team_id"], "inner")
     per_lines = lines.groupBy(F.col("_tg_league").alias("league_id"), "season").agg(
@@ -69,7 +69,7 @@ def approx_season_summary(spark: SparkSession, root: str) -> DataFrame:
     aggregate never keeps a set of ids per group."""
     lg = League(spark, root)
     tg = lg.team_games()
-    lines = lg.lines().where(F.col("min").isNotNull()).join(
+    lines = lg.lines(("game_id", "team_id", "player_id", "min", "fetched_at")).where(F.col("min").isNotNull()).join(
         tg.select("game_id", "team_id", F.col("league_id").alias("_tg_league"), "season"),
         ["game_id", "team_id"], "inner")
     players = lines.groupBy(F.col("_tg_league").alias("league_id"), "season").agg(
