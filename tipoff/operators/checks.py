@@ -17,13 +17,22 @@ def raise_if_any(violations: DataFrame, what: str) -> None:
 
 
 def repeated_rows(df: DataFrame, keys: list[str], check: str) -> DataFrame:
-    """Keys with more than one distinct row (exact copies count once)."""
-    distinct_rows = df.distinct()
-    return (distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-            .select(F.lit(check).alias("check"),
-                    F.concat_ws("|", *[F.col(k).cast("string") for k in keys]).alias("key_text"),
-                    F.col("n").cast("long").alias("n")))
+    """Keys with more than one distinct row (exact copies count once).
+
+    One partial aggregate per key compares its least and greatest row: keys
+    where they differ are the (few) candidates, and only their rows are
+    counted exactly after a semi-join. The full table is shuffled once, pre-
+    aggregated, rather than deduplicated whole and then grouped again.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    candidates = (df.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+                  .where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(*keys))
+    counted = (df.join(candidates, keys, "left_semi").distinct()
+               .groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+    return counted.where(F.col("n") > 1).select(
+        F.lit(check).alias("check"),
+        F.concat_ws("|", *[F.col(k).cast("string") for k in keys]).alias("key_text"),
+        F.col("n").cast("long").alias("n"))
 
 
 def repeated_player_dates(played: DataFrame) -> DataFrame:
