@@ -114,28 +114,34 @@ def player_season_rates(played: DataFrame) -> DataFrame:
 def player_calendar(played: DataFrame) -> DataFrame:
     """Dense (league, season, day, player) form as of the night before each day.
 
-    Days span the league season's first to last played date. Lines are first
-    summed per player and day, the grid is generated per player from the
-    league-season bounds (one row per league season, broadcast), and one running window per player-season adds up the
-    days strictly before each calendar day.
+    Days span the league season's first to last played date. Lines are summed
+    per player and day, once; bounds and players come from those sums; the grid of days is generated per player from the
+    league-season bounds (one row per league season, broadcast). Grid rows and
+    daily rows are unioned and one running window per player-season, with
+    each day's grid row ordered before that day's totals, adds up the days
+    strictly before each calendar day. The union costs one shuffle where a
+    join followed by a window would cost two.
     """
     daily = played.groupBy("league_id", "season", "player_id", "game_date").agg(
         F.sum("seconds").cast("long").alias("_d_seconds"),
         *[F.sum(F.coalesce(F.col(s), F.lit(0))).cast("long").alias(f"_d_{s}") for s in RATE_STATS])
-    bounds = played.groupBy("league_id", "season").agg(
+    bounds = daily.groupBy("league_id", "season").agg(
         F.min("game_date").alias("_lo"), F.max("game_date").alias("_hi"))
-    players = played.select("league_id", "season", "player_id").distinct()
+    players = daily.select("league_id", "season", "player_id").distinct()
+    value_cols = ["_d_seconds", *[f"_d_{s}" for s in RATE_STATS]]
     grid = (players.join(per_league_season(bounds), ["league_id", "season"])
             .select("league_id", "season", "player_id",
-                    F.explode(F.sequence("_lo", "_hi")).alias("calendar_date")))
-    joined = grid.join(daily.withColumnRenamed("game_date", "calendar_date"),
-                       ["league_id", "season", "player_id", "calendar_date"], "left")
-    w = (Window.partitionBy("league_id", "season", "player_id").orderBy("calendar_date")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    out = joined.select("league_id", "season", "player_id", "calendar_date",
-                        F.coalesce(F.sum("_d_seconds").over(w), F.lit(0)).cast("long").alias("prior_seconds"),
-                        *[F.coalesce(F.sum(f"_d_{s}").over(w), F.lit(0)).cast("long").alias(f"_t_{s}")
-                          for s in RATE_STATS])
+                    F.explode(F.sequence("_lo", "_hi")).alias("calendar_date"),
+                    F.lit(0).alias("_kind"), *[F.lit(None).cast("long").alias(c) for c in value_cols]))
+    totals = daily.select("league_id", "season", "player_id", F.col("game_date").alias("calendar_date"),
+                          F.lit(1).alias("_kind"), *value_cols)
+    w = (Window.partitionBy("league_id", "season", "player_id").orderBy("calendar_date", "_kind")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    out = grid.unionByName(totals).select(
+        "league_id", "season", "player_id", "calendar_date", "_kind",
+        F.coalesce(F.sum("_d_seconds").over(w), F.lit(0)).cast("long").alias("prior_seconds"),
+        *[F.coalesce(F.sum(f"_d_{s}").over(w), F.lit(0)).cast("long").alias(f"_t_{s}") for s in RATE_STATS])
+    out = out.where(F.col("_kind") == 0)
     return out.select("league_id", "season", "calendar_date", "player_id", "prior_seconds",
                       *_rates_from_totals(out, "prior_seconds"))
 
