@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
-import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,14 +38,15 @@ def stage_done(spark: SparkSession, path: str) -> bool:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A folder for job state (stream checkpoints, staged tables).
+    """A new folder for job state (stream checkpoints, landed or staged
+    tables) under the session's shared checkpoint folder.
 
-    Each call gets a new folder, under the session's shared checkpoint
-    folder when one is set; otherwise,
-    as in single-machine runs and tests, a fresh local temporary folder.
+    State must outlive any one executor, so the folder comes from the
+    cluster's ``spark.checkpoint.dir`` (or the context's checkpoint folder);
+    a session that names neither is refused rather than given a folder on
+    one machine's disk.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if base:
-        return os.path.join(base, "tipoff", name, uuid.uuid4().hex)
-    warnings.warn("spark.checkpoint.dir is not set; job state goes to a local temporary folder")
-    return tempfile.mkdtemp(prefix=f"tipoff-{name}-")
+    if not base:
+        raise ValueError("job state needs a shared folder: set spark.checkpoint.dir on the session")
+    return os.path.join(base, "tipoff", name, uuid.uuid4().hex)
