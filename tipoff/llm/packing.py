@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.llm.order import running_totals
-from tipoff.llm.text import mix
+from tipoff.llm.text import mix, utf8
 from tipoff.llm.tokens import byte_bpe_encoder
 from tipoff.session import cut_lineage, ship_with_tasks, table_path
 
@@ -67,7 +67,7 @@ def document_points(documents: list[np.ndarray]) -> np.ndarray:
 def _encode(batches: Iterator[pa.RecordBatch], path: str | None) -> Iterator[pa.RecordBatch]:
     encoder = byte_bpe_encoder(path)
     for batch in batches:
-        names, texts = batch["doc_id"].to_pylist(), [text or "" for text in batch["text"].to_pylist()]
+        names, texts = batch["doc_id"].to_pylist(), utf8(batch["text"])
         documents = encoder.each(texts)
         for start in range(0, len(names), 256):
             some = list(islice(documents, 256))

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.llm.tokens import LETTERS, PieceEncoder, byte_bpe_pieces, once_per_process, tokenizer_file
+from tipoff.llm.text import utf8
+from tipoff.llm.tokens import OTHER_WHITE, PieceEncoder, once_per_process, tokenizer_file
 from tipoff.session import ship_with_tasks, table_path
 
 ship_with_tasks(__name__)
@@ -22,8 +23,10 @@ PIECE_BPE = "piece_bpe_32k.model"
 MARK = "▁"  # stands for a space inside pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
-# Pieces that reach over a place where texts are cut into words. Texts with a carriage return are not cut.
-CROSSING = re.compile(rf"[^{MARK}]{MARK}|[{LETTERS}][.,\s]|[.,][^\S\r]|[^\S\r]\S")
+# Pieces that reach over a place where texts are cut into words.
+CROSSING = re.compile(rf"[^{MARK}]{MARK}|[A-Za-z][.,]|\S[^\S\r]|[^\S\r]\S")
+# Texts that are not cut: the space sign itself, or a carriage return, may join with what stands beside it.
+WHOLE = re.compile(b"|".join([OTHER_WHITE.pattern, MARK.encode(), b"\r"]))
 
 
 def wire_fields(data: bytes) -> Iterator[tuple[int, int | float | bytes]]:
@@ -116,10 +119,6 @@ def build_tokenizer(model: PieceModel):
     return tokenizer
 
 
-def _words(text: str) -> list[str]:
-    return [text] if MARK in text or "\r" in text else byte_bpe_pieces(text)
-
-
 class PieceCodec:
     """Encodes and decodes batches of texts with a SentencePiece model file.
 
@@ -138,16 +137,17 @@ class PieceCodec:
         self.by_word = plain and apart
         self.lead = " " if model.leading_space else ""
         words = build_tokenizer(PieceModel(**{**vars(model), "leading_space": False}))
-        self.words = PieceEncoder(_words, lambda pieces: [
-            e.ids for e in words.encode_batch_fast(pieces, add_special_tokens=False)])
+        self.words = PieceEncoder(lambda pieces: [
+            e.ids for e in words.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)],
+            WHOLE, split_runs=False)
         self.said = [bytes([int(text[3:5], 16)]) if kind == BYTE else text.replace(MARK, " ").encode()
                      for text, _, kind in model.pieces]
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         if self.by_word:
-            return self.words.each([self.lead + text if text else text for text in texts])
-        return (np.array(e.ids, np.uint32)
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+            return self.words.each([self.lead.encode() + text if text else text for text in texts])
+        return (np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(
+            [text.decode() for text in texts], add_special_tokens=False))
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.said.__getitem__, ids)).decode("utf-8", "replace")
@@ -176,8 +176,9 @@ def encode_pieces(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [text or "" for text in part["text"].to_pylist()]
-                found = [ids.tolist() for ids in codec.encode(texts)]
+                raw = utf8(part["text"])
+                texts = [text.decode() for text in raw]
+                found = [ids.tolist() for ids in codec.encode(raw)]
                 same = [a == b for a, b in zip(found, judge.encode(texts, num_threads=1))] if verify \
                     else [None] * len(texts)
                 back = [codec.decode(ids) == text for ids, text in zip(found, texts)]

@@ -60,20 +60,22 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of ``texts`` in order, and each text's word count."""
-    raw = b" ".join([*texts, b""])
-    data = np.frombuffer(raw.translate(WORD_BYTES), np.uint8)
-    inside = data != 32
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte ranges ``[start, end)`` of ``data``; equal bytes have equal hashes."""
     inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(data * _powers(BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(inverse, len(data) + 1)[starts])
+    return mix((sums[ends] - sums[starts]) * _powers(inverse, len(data) + 1)[starts])
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of ``texts`` in order, and each text's word count."""
+    data = np.frombuffer(b" ".join([*texts, b""]).translate(WORD_BYTES), np.uint8)
+    edges = np.flatnonzero(np.diff(data != 32, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
     borders = np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)
     counts = np.diff(np.searchsorted(starts, borders), prepend=0)
-    return hashes, counts
+    return span_hashes(data, starts, ends), counts
 
 
 def shingle_hashes(texts: list[bytes], width: int = 5) -> tuple[np.ndarray, np.ndarray]:

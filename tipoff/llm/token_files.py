@@ -24,6 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tipoff.llm.text import utf8
 from tipoff.llm.tokens import byte_bpe_encoder
 from tipoff.session import checkpoint_dir, cut_lineage, ship_with_tasks, table_path
 
@@ -128,7 +129,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, path: str | None, bit
     store, root = fs.FileSystem.from_uri(folder)
     encoder, writer, name = byte_bpe_encoder(path), None, f"{uuid.uuid4().hex}.planes"
     for batch in batches:
-        names, texts = batch["doc_id"].to_pylist(), [text or "" for text in batch["text"].to_pylist()]
+        names, texts = batch["doc_id"].to_pylist(), utf8(batch["text"])
         for document, ids in zip(names, encoder.each(texts), strict=True):
             if writer is None:
                 stream, first = store.open_output_stream(f"{root}/{name}"), document

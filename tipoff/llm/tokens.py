@@ -1,10 +1,10 @@
 """Fast exact encoding of whole texts with a subword vocabulary.
 
-Byte-level BPE first cuts a text into words, so a text can be cut at some of
-the same places, each distinct piece encoded once by the tokenizers library,
+Subword encoders first cut a text into words, so a text can be cut at some of
+the same places, each different piece encoded once by the tokenizers library,
 and the ids put together from the pieces. Corpora repeat their words, which
 makes this several times faster than encoding every text from scratch, with
-the same ids.
+the same ids. Pieces are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -18,24 +18,24 @@ from itertools import chain
 
 import numpy as np
 
+from tipoff.llm.text import chunks, span_hashes
 from tipoff.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 BYTE_BPE = "byte_bpe_50k.json"
-KNOWN_PIECES = 1_000_000
-KNOWN_CHARS = 50_000_000
-CHUNK_CHARS = 4_000_000
+CACHE_SLOTS = 1 << 21
+KNOWN_IDS = 8_000_000
 
-LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-# Places where byte-level BPE always cuts, if no two white-space characters meet:
-# before and after white space (a space stays with what follows it), and between
-# a word of plain letters and the full stop or comma that ends it.
-PIECE = re.compile(rf" ?[{LETTERS}]+(?![^\s.,])|[.,](?!\S)| ?\S+|\s")
-VISIBLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
-SPACE_RUN = re.compile(r"\s\s")
-# Python counts these as white space, the tokenizers library does not.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+# What bytes are when texts are cut. No byte of UTF-8 text is 255; it stands between texts.
+SPACE, WHITE, LETTER, STOP, OTHER, END = 1, 2, 3, 4, 5, 6
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[[9, 10, 11, 12, 13]] = WHITE
+KINDS[32], KINDS[[44, 46]], KINDS[255] = SPACE, STOP, END
+KINDS[[*range(65, 91), *range(97, 123)]] = LETTER
+# White space beyond ASCII, which the kinds above do not show.
+OTHER_WHITE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+WORD = re.compile(rb" ?[A-Za-z]+")
 
 
 def tokenizer_file(path: str | None, name: str = BYTE_BPE) -> str:
@@ -55,77 +55,95 @@ def once_per_process(key: str, make: Callable[[], object]) -> object:
     return kept[key]
 
 
-def byte_bpe_pieces(text: str) -> list[str]:
-    """Pieces that byte-level BPE encodes independently; joined, they are the text."""
-    if SEPARATORS.search(text):
-        return [text]
-    if SPACE_RUN.search(text):
-        return VISIBLE_SPACE.split(text)
-    return PIECE.findall(text)
+def piece_starts(data: np.ndarray, split_runs: bool) -> np.ndarray:
+    """Where pieces of texts begin. ``data`` starts and ends with byte 255, which also stands between texts.
 
-
-class Codes(dict):
-    """Numbers new pieces as they are looked up, and lists them in ``new``."""
-
-    def __init__(self) -> None:
-        self.new: list[str] = []
-
-    def __missing__(self, piece: str) -> int:
-        code = self[piece] = len(self)
-        self.new.append(piece)
-        return code
+    Cuts are made before white space, after white space other than a space
+    (which stays with what follows it), and between a letter and a full stop
+    or comma. With ``split_runs``, the last character of a run of white space
+    belongs to what follows, unless the run ends the text.
+    """
+    kind = KINDS[data]
+    white = kind <= WHITE
+    seen = ~white & (kind != END)
+    cut = np.zeros(len(data), bool)
+    cut[1:] = (white[1:] & ~white[:-1]) | ((kind[:-1] == WHITE) & seen[1:]) \
+        | ((kind[:-1] == LETTER) & (kind[1:] == STOP)) | (kind[:-1] == END) | (kind[1:] == END)
+    if split_runs:
+        cut[1:-1] |= white[1:-1] & white[:-2] & seen[2:]
+    return np.flatnonzero(cut)
 
 
 class PieceEncoder:
     """Encodes texts piece by piece, remembering the ids of pieces it has seen.
 
-    ``cut`` splits a text into pieces whose ids, put together, are those of
-    the text; ``encode_pieces`` returns the ids of each of a list of pieces.
-    Beyond ``KNOWN_PIECES`` pieces or ``KNOWN_CHARS`` characters it starts afresh.
+    ``encode_pieces`` returns the ids of each of a list of pieces. Texts in which
+    ``whole`` is found are encoded without cutting. Pieces are remembered in
+    a table with one place per hash, where a new piece may push out an old one;
+    beyond ``KNOWN_IDS`` ids all are forgotten.
     """
 
-    def __init__(self, cut: Callable[[str], list[str]], encode_pieces: Callable[[list[str]], list[list[int]]]):
-        self.cut = cut
-        self.encode_pieces = encode_pieces
+    def __init__(self, encode_pieces: Callable[[list[bytes]], list[list[int]]],
+                 whole: re.Pattern[bytes] = OTHER_WHITE, split_runs: bool = True):
+        self.encode_pieces, self.whole, self.split_runs = encode_pieces, whole, split_runs
         self._forget()
 
     def _forget(self) -> None:
-        self.codes = Codes()
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
-        self.chars = 0
-
-    def _learn(self) -> None:
-        self.chars += sum(map(len, self.codes.new))
-        found = self.encode_pieces(self.codes.new)
-        self.codes.new = []
+        self.hashes = np.zeros(CACHE_SLOTS, np.uint64)
+        self.codes = np.zeros(CACHE_SLOTS, np.int64)
+        self.ids = np.zeros(1 << 20, np.uint32)
+        self.starts = np.zeros(1 << 18, np.int64)
+        self.known = 0
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        found = self.encode_pieces(pieces)
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts`` one after another, and the number of ids of each text."""
-        if len(self.codes) > KNOWN_PIECES or self.chars > KNOWN_CHARS:
+        ends = self.starts[self.known] + np.cumsum(lengths)
+        while self.known + len(found) >= len(self.starts):
+            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
+        while len(found) and ends[-1] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.starts[self.known]:self.starts[self.known] + lengths.sum()] = np.fromiter(
+            chain.from_iterable(found), np.uint32, int(lengths.sum()))
+        self.starts[self.known + 1:self.known + 1 + len(found)] = ends
+        self.known += len(found)
+
+    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        if self.starts[self.known] > KNOWN_IDS:
             self._forget()
-        cut = [self.cut(text) for text in texts]
-        pieces = np.fromiter(map(len, cut), np.int64, len(cut))
-        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(cut)), np.int64, int(pieces.sum()))
-        if self.codes.new:
-            self._learn()
-        starts, lengths = self.starts[codes], self.starts[codes + 1] - self.starts[codes]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)]
-        return ids, np.diff(ends[np.cumsum(pieces)], prepend=0)
-
-    def each(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text, encoding about ``CHUNK_CHARS`` characters at a time."""
-        start = held = 0
-        for i, text in enumerate(texts):
-            held += len(text)
-            if held >= CHUNK_CHARS or i == len(texts) - 1:
-                ids, counts = self.encode(texts[start:i + 1])
-                yield from np.split(ids, np.cumsum(counts)[:-1])
-                start, held = i + 1, 0
+        raw = b"\xff".join([b"", *texts, b""])
+        data = np.frombuffer(raw, np.uint8)
+        cuts = piece_starts(data, self.split_runs)
+        starts, ends = cuts[:-1], cuts[1:]
+        real = data[starts] != 255
+        starts, ends = starts[real], ends[real]
+        hashes = span_hashes(data, starts, ends)
+        slots = (hashes % np.uint64(CACHE_SLOTS)).astype(np.int64)
+        codes = self.codes[slots]
+        missing = np.flatnonzero(self.hashes[slots] != hashes)
+        if len(missing):
+            new, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            numbers = self.known + np.arange(len(new))
+            self._learn([raw[a:b] for a, b in zip(starts[missing[first]].tolist(), ends[missing[first]].tolist())])
+            codes[missing] = numbers[which]
+            slots = slots[missing[first]]
+            self.codes[slots] = numbers
+            self.hashes[slots] = new[self.codes[slots] - numbers[0]]  # the same one where two share a place
+        begins = self.starts[codes]
+        lengths = self.starts[codes + 1] - begins
+        totals = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.ids[np.arange(totals[-1]) + np.repeat(begins - totals[:-1], lengths)]
+        borders = np.cumsum([len(text) + 1 for text in texts])
+        return np.split(ids, totals[np.searchsorted(starts, borders)][:-1])
+
+    def each(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        for start, end in chunks(texts):
+            part = texts[start:end]
+            whole = [bool(self.whole.search(text)) for text in part]
+            found = self._encode([b"" if alone else text for text, alone in zip(part, whole)])
+            for text, alone, ids in zip(part, whole, found, strict=True):
+                yield np.array(self.encode_pieces([text])[0], np.uint32) if alone else ids
 
 
 def byte_bpe_encoder(path: str | None = None) -> PieceEncoder:
@@ -137,7 +155,16 @@ def byte_bpe_encoder(path: str | None = None) -> PieceEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(file)
-        return PieceEncoder(byte_bpe_pieces, lambda pieces: [
-            e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+        model = tokenizer.model
+
+        def encode_pieces(pieces: list[bytes]) -> list[list[int]]:
+            """A single word goes straight to the merges, which is faster."""
+            others = iter(tokenizer.encode_batch_fast([p.decode() for p in pieces if not WORD.fullmatch(p)],
+                                                      add_special_tokens=False))
+            return [[token.id for token in model.tokenize(p.decode().replace(" ", "Ġ"))]  # its sign for a space
+                    if WORD.fullmatch(p) else next(others).ids for p in pieces]
+
+        added = [re.escape(token.content.encode()) for token in tokenizer.get_added_tokens_decoder().values()]
+        return PieceEncoder(encode_pieces, re.compile(b"|".join([OTHER_WHITE.pattern, *added])))
 
     return once_per_process(f"byte_bpe {file}", load)

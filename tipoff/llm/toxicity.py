@@ -19,10 +19,12 @@ MAX_EXAMPLES = 20_000
 MAX_TERMS = 2_000
 MIN_DOCUMENTS = 5
 MIN_ASSOCIATION = 25.0  # chi-squared with one degree of freedom
+MIN_LIFT = 2.0
 STEMS = (4, 5)
 BLOCK = 32
 NEIGHBOURS = 15
 EVIDENCE = 3
+FIRST_BLOCKS = 16
 
 
 def terms_of(said: set[bytes]) -> set[bytes]:
@@ -53,8 +55,8 @@ class ExampleIndex:
     """Labelled examples by term, for exact nearest neighbours by TF-IDF cosine.
 
     Examples with like terms stand together in blocks, and each term knows its
-    largest weight per block. A search takes blocks from the highest possible
-    cosine down and stops when no later block can reach the k-th best.
+    largest weight per block. A search compares the blocks with the highest
+    possible cosines, then only those that can still reach the k-th best.
     """
 
     def __init__(self, examples: list[tuple[int, int, list[tuple[int, int]]]], idf: np.ndarray):
@@ -74,7 +76,6 @@ class ExampleIndex:
                 self.most[term, place // BLOCK] = max(self.most[term, place // BLOCK], weight)
         self.places = [np.array([place for place, _ in rows], np.int64) for rows in lists]
         self.weights = [np.array([weight for _, weight in rows]) for rows in lists]
-        self.cuts = [np.searchsorted(places, self.borders) for places in self.places]
         self.known: dict[tuple, tuple] = {}
 
     def weigh(self, counts: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -86,20 +87,23 @@ class ExampleIndex:
         """Places and cosines of the ``k`` most similar examples, ties to smaller ids."""
         terms, weights = self.weigh(counts)
         bounds = weights @ self.most[terms] + 1e-9
-        places, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 2e-9 or len(cosines) == k and bounds[block] < cosines[-1]:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                part = slice(*self.cuts[term][block:block + 2])
-                scores[self.places[term][part] - block * BLOCK] += weight * self.weights[term][part]
-            met = np.flatnonzero(scores)
-            places = np.concatenate([places, met + block * BLOCK])
-            cosines = np.concatenate([cosines, np.round(scores[met], 12)])
-            best = np.lexsort((self.ids[places], -cosines))[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
+        first = np.zeros(len(bounds), bool)
+        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        places, cosines = self._compare(terms, weights, first)
+        reach = np.partition(cosines, -k)[-k] if len(cosines) >= k else 0.0
+        rest = self._compare(terms, weights, (bounds >= reach) & ~first)
+        places, cosines = np.concatenate([places, rest[0]]), np.concatenate([cosines, rest[1]])
+        best = np.lexsort((self.ids[places], -cosines))[:k]
+        return places[best], cosines[best]
+
+    def _compare(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Examples in the chosen blocks that share a term, and their cosines."""
+        scores = np.zeros(len(self.borders) * BLOCK)
+        for term, weight in zip(terms, weights):
+            chosen = blocks[self.places[term] // BLOCK]
+            scores[self.places[term][chosen]] += weight * self.weights[term][chosen]
+        places = np.flatnonzero(scores)
+        return places, np.round(scores[places], 12)
 
     def score(self, counts: list[tuple[int, int]]) -> tuple[float, list[dict]]:
         """Chance of label 1, and the examples that speak loudest."""
@@ -131,14 +135,14 @@ def _associations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _telling_terms(examples: DataFrame) -> list[bytes]:
-    """Terms whose presence goes with the label or against it, strongest first, ``MAX_TERMS`` at most."""
+    """Terms that make label 1 at least ``MIN_LIFT`` times as likely, surest first, ``MAX_TERMS`` at most."""
     size = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("marked")).first()
     counts = examples.mapInArrow(_associations, "term binary, n long, marked long").groupBy("term").agg(
         F.sum("n").alias("n"), F.sum("marked").alias("marked")).where(F.col("n") >= MIN_DOCUMENTS)
     n, marked, all_, all_marked = F.col("n") * 1.0, F.col("marked"), float(size["n"]), float(size["marked"])
     spread = n * all_marked * (all_ - n) * (all_ - all_marked)
     strength = F.when(spread > 0, all_ * (all_ * marked - n * all_marked) ** 2 / spread).otherwise(0.0)
-    rows = (counts.select("term", strength.alias("strength")).where(F.col("strength") >= MIN_ASSOCIATION)
+    rows = (counts.where(marked * all_ >= MIN_LIFT * n * all_marked).select("term", strength.alias("strength")).where(F.col("strength") >= MIN_ASSOCIATION)
             .orderBy(F.desc("strength"), "term").limit(MAX_TERMS).collect())
     return [bytes(row["term"]) for row in rows]
 
