@@ -181,7 +181,8 @@ def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """``doc_id``, ``start`` (in the whole corpus), ``n_tokens`` and ``ids`` of every document in ``files``."""
-    return files.select("file", "start").repartition(F.col("file")).mapInArrow(
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("file", "start").repartition(tasks, "file").mapInArrow(
         lambda batches: _read(batches, folder), "doc_id long, start long, n_tokens long, ids binary")
 
 
