@@ -33,22 +33,27 @@ def whole_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return total
 
 
-def similar(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
-    """Which unit vectors on the left have a cosine of ``threshold`` or more with which on the right.
+def similar(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of pairs of unit vectors whose cosine is ``threshold`` or more.
 
     The 8-bit product of two vectors differs from their cosine by no more than
     the lengths that quantising left out. Only pairs whose cosine could lie on
     either side of the threshold are computed again in double precision.
     """
     (a, a_scale, a_rest), (b, b_scale, b_rest) = quantise(left), quantise(right)
-    cosine = whole_products(a, b) * a_scale[:, None].astype(np.float32) * b_scale.astype(np.float32)
-    slack = (a_rest[:, None] + (1 + a_rest)[:, None] * b_rest + 1e-6).astype(np.float32)
-    found = cosine - slack >= threshold
-    rows, columns = np.nonzero((cosine + slack >= threshold) & ~found)
-    for start in range(0, len(rows), 100_000):
-        i, j = rows[start:start + 100_000], columns[start:start + 100_000]
-        found[i, j] = np.einsum("ij,ij->i", left[i], right[j]) >= threshold
-    return found
+    cosine = whole_products(a, b)
+    cosine *= a_scale[:, None].astype(np.float32)
+    cosine *= b_scale.astype(np.float32)
+    most = a_rest.max() + (1 + a_rest.max()) * b_rest.max() + 1e-6
+    rows, columns = np.nonzero(cosine >= np.float32(threshold - most))
+    slack = a_rest[rows] + (1 + a_rest[rows]) * b_rest[columns] + 1e-6
+    cosines = cosine[rows, columns].astype(np.float64)
+    found = cosines - slack >= threshold
+    unsure = np.flatnonzero(~found & (cosines + slack >= threshold))
+    for start in range(0, len(unsure), 100_000):
+        part = unsure[start:start + 100_000]
+        found[part] = np.einsum("ij,ij->i", left[rows[part]], right[columns[part]]) >= threshold
+    return rows[found], columns[found]
 
 
 def _link(blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]], threshold: float) -> pa.Table:
@@ -57,21 +62,17 @@ def _link(blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]], threshold: fl
     # Scaling by the largest component first keeps squares of very large or small values in range.
     scaled = [v / np.abs(v).max(axis=1, keepdims=True) for _, _, v in blocks]
     units = [v / np.linalg.norm(v, axis=1, keepdims=True) for v in scaled]
-    first = len(units[0])
-    linked = np.zeros((len(ids), len(ids)), bool)
-    if len(units) == 1:
-        linked = similar(units[0], units[0], threshold)
-        linked |= linked.T
-        np.fill_diagonal(linked, False)
-    else:
-        linked[:first, first:] = similar(*units, threshold)
-        linked[first:, :first] = linked[:first, first:].T
-    met = np.flatnonzero(linked.any(axis=1))
-    pairs = forest(linked)
+    rows, columns = similar(units[0], units[-1], threshold)
+    columns = columns + (len(units[0]) if len(units) > 1 else 0)
+    met, places = np.unique(np.concatenate([rows, columns]), return_inverse=True)
+    linked = np.zeros((len(met), len(met)), bool)
+    linked[places[:len(rows)], places[len(rows):]] = True
+    linked |= linked.T
+    np.fill_diagonal(linked, False)
+    pairs = met[forest(linked)]
     return pa.table({
-        "a": np.concatenate([ids[met], ids[pairs[:, 0]]]),
-        "b": pa.array(np.concatenate([ids[met], ids[pairs[:, 1]]])),
-        "n": np.concatenate([linked[met] @ copies, np.zeros(len(pairs), np.int64)]).astype(np.int64)})
+        "a": np.concatenate([ids[met], ids[pairs[:, 0]]]), "b": np.concatenate([ids[met], ids[pairs[:, 1]]]),
+        "n": np.concatenate([linked @ copies[met], np.zeros(len(pairs), np.int64)]).astype(np.int64)})
 
 
 def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
