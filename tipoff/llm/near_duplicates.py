@@ -18,7 +18,7 @@ from tipoff.session import cut_lineage, ship_with_tasks, table_path
 ship_with_tasks(__name__)
 
 BAND_SLOTS = 4
-BLOCK_DOCS = 64
+BLOCK_DOCS = 128
 BLOCK_CHARS = 2_000_000
 COLUMN_SLICE = 16_384
 
@@ -154,7 +154,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          .where("top > b"))
     groups = connected_components(bands.join(shared, "band").select(F.col("doc_id").alias("a"), "b"))
 
-    texts = docs.join(groups.withColumnRenamed("id", "doc_id"), "doc_id")
+    texts = cut_lineage(docs.join(groups.withColumnRenamed("id", "doc_id"), "doc_id"))
     links = _tiles(texts).groupBy("cell", "i", "j").applyInArrow(
         lambda tile: _verify(tile.select(["block", "doc_id", "text"]), width, threshold), "a long, b long")
     classes = cut_lineage(connected_components(links))
