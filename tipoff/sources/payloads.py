@@ -16,8 +16,9 @@ from tipoff.functions.columns import BOX_STATS
 BOXSCORE_ENDPOINT = "boxscoretraditionalv2"
 GAMELOG_ENDPOINT = "leaguegamelog"
 
-_BODY_SCHEMA = ("struct<resultSets:array<struct<headers:array<string>,"
-                "rowSet:array<array<string>>>>,_corrupt_record:string>")
+# Result sets stay text here, so that only the first one must have the shape below.
+_BODY_SCHEMA = "struct<resultSets:array<string>,_corrupt_record:string>"
+_SET_SCHEMA = "struct<headers:array<string>,rowSet:array<array<string>>>"
 
 # Service header of each box-score stat; turnovers are 'TO' in box scores and
 # 'TOV' in game logs.
@@ -36,7 +37,7 @@ def parse_payloads(payloads: DataFrame, endpoint: str) -> DataFrame:
               .withColumn("_j", F.from_json("body", _BODY_SCHEMA,
                                             {"columnNameOfCorruptRecord": "_corrupt_record",
                                              "mode": "PERMISSIVE"})))
-    first = F.get(F.col("_j.resultSets"), 0)
+    first = F.from_json(F.get(F.col("_j.resultSets"), 0), _SET_SCHEMA)
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
               .when(F.col("_j").isNull() | F.col("_j._corrupt_record").isNotNull(), F.lit("unparseable"))
               .when(first.isNull() | first["headers"].isNull() | first["rowSet"].isNull(),
