@@ -19,18 +19,11 @@ from pyspark.sql import functions as F
 
 from tipoff.operators import grading
 from tipoff.operators.dedupe import latest_per_key
-from tipoff.streaming.boxscores import bucket_of, replace_buckets
+from tipoff.streaming.state import BucketTable, bucket_of
 
 CURRENT = ["model", "game_id", "team_id", "forecast_id", "predicted_pts", "issued_at"]
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def grade_forecast_stream(spark: SparkSession, landing: str, schema, clean: DataFrame, state: str,
                           season: int = 2020, buffer: float = 1.0, files_per_batch: int = 1) -> str:
     """Run the forecast stream to completion; returns the outcome table path.
@@ -39,31 +32,30 @@ def grade_forecast_stream(spark: SparkSession, landing: str, schema, clean: Data
     once and cached, since every batch joins against it.
     """
     clean = clean.cache()
-    cur_path = os.path.join(state, "current_forecasts")
     out_path = os.path.join(state, "game_outcomes")
+    current, outcomes = BucketTable(spark, os.path.join(state, "current_forecasts")), BucketTable(spark, out_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = batch.select(*CURRENT).withColumn("bucket", bucket_of("model", "game_id")).cache()
         hit = [r["bucket"] for r in new.select("bucket").distinct().collect()]
         if not hit:
             return
-        cur = _read(spark, cur_path)
-        merged = new if cur is None else cur.where(F.col("bucket").isin(hit)).unionByName(new)
+        name = f"forecasts-{batch_id}"
+        cur = current.read(hit, name)
+        merged = new if cur is None else cur.unionByName(new)
         latest = latest_per_key(merged, ["model", "game_id", "team_id", "bucket"], ["issued_at", "forecast_id"])
-        replace_buckets(spark, latest.select(*CURRENT, "bucket"), cur_path, os.path.join(state, f"current_v{batch_id}"))
+        current.replace(latest.select(*CURRENT, "bucket"), hit, name)
         touched = new.select("model", "game_id").distinct()
-        cur = spark.read.parquet(cur_path).where(F.col("bucket").isin(hit)).join(touched, ["model", "game_id"],
-                                                                                  "left_semi")
+        cur = current.read(hit).join(touched, ["model", "game_id"], "left_semi")
         preds = cur.select("model", "game_id", "team_id", F.col("predicted_pts").alias("predicted"))
         rows = grading.market_rows(grading.game_pairs(grading.align_predictions(preds, clean)))
         graded = (rows.where((F.col("market") == "total") & (F.col("line") == "close") & (F.col("season") == season))
                   .select("model", "game_id", grading.bet_outcome(F.col("line_value"), F.col("actual"),
                                                                    F.col("predicted"), F.lit(buffer)).alias("outcome"))
                   .withColumn("bucket", bucket_of("model", "game_id")))
-        old = _read(spark, out_path)
-        kept = graded if old is None else (old.where(F.col("bucket").isin(hit))
-                                           .join(touched, ["model", "game_id"], "left_anti").unionByName(graded))
-        replace_buckets(spark, kept, out_path, os.path.join(state, f"outcomes_v{batch_id}"))
+        old = outcomes.read(hit, name)
+        kept = graded if old is None else (old.join(touched, ["model", "game_id"], "left_anti").unionByName(graded))
+        outcomes.replace(kept, hit, name)
         new.unpersist()
 
     q = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch).parquet(landing)
@@ -75,7 +67,10 @@ def grade_forecast_stream(spark: SparkSession, landing: str, schema, clean: Data
 
 def outcome_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Per model: games, won, lost, pushed from the outcome table."""
-    return spark.read.parquet(out_path).drop("bucket").groupBy("model").agg(
+    rows = BucketTable(spark, out_path).read()
+    if rows is None:
+        rows = spark.createDataFrame([], "model string, outcome string")
+    return rows.groupBy("model").agg(
         F.count(F.lit(1)).alias("games"),
         F.count_if(F.col("outcome") == "won").alias("won"),
         F.count_if(F.col("outcome") == "lost").alias("lost"),
