@@ -3,8 +3,15 @@
 import os
 import tempfile
 
-from tipoff.plans import publish, schedule
+from pyspark.sql import functions as F
+
+from tipoff.plans import features, odds, publish, schedule, season_tables
+from tipoff.plans.common import League
+from tipoff.plans.features import base_features
+from tipoff.plans.refresh import refresh_features
+from tipoff.sources.files import read_split
 from tipoff.sources.sinks import stage_done
+from tipoff.streaming.state import BucketTable
 
 
 def test_schedule_written_by_league_and_season(spark, data_dir):
@@ -17,23 +24,66 @@ def test_schedule_written_by_league_and_season(spark, data_dir):
     assert stage_done(spark, os.path.join(out, "reports", "schedule_matchups"))
 
 
-def test_features_resume_skips_finished_seasons(spark, data_dir):
+def _rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_features_are_written_again_only_where_they_differ(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="tipoff-features-")
-    path = publish.publish_features(spark, root, out, "base")
-    first = spark.read.parquet(path).count()
-    stamps = {d: os.path.getmtime(os.path.join(path, "_seasons", d, "_DONE"))
-              for d in os.listdir(os.path.join(path, "_seasons"))}
+    table = publish.publish_features(spark, root, out, "base")
+    first = _rows(table.read())
+    assert len(first) == features.build_matchup_features(spark, root).count()
+    places = table._places(None)
     publish.publish_features(spark, root, out, "base")
-    again = {d: os.path.getmtime(os.path.join(path, "_seasons", d, "_DONE")) for d in stamps}
-    assert again == stamps and spark.read.parquet(path).count() == first
+    assert table._places(None) == places and _rows(table.read()) == first
+
+
+def test_refresh_ends_equal_to_a_new_build_and_can_be_repeated(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    table = BucketTable(spark, tempfile.mkdtemp(prefix="tipoff-refresh-"))
+    full = base_features(League(spark, root)).cache()
+    season = full.agg({"season": "max"}).first()[0]
+    dropped, altered = full.where(f"season = {season}").orderBy("game_id", "team_id").take(2)
+    key = "game_id = {} and team_id = {}".format
+    old = full.where("not ({})".format(key(dropped.game_id, dropped.team_id))).withColumn(
+        "team_pts", F.expr(f"team_pts + if({key(altered.game_id, altered.team_id)}, 1, 0)"))
+    refresh_features(old, table, "old")
+    for _ in range(2):  # the second time stands for a rerun after a stop
+        changes = refresh_features(full, table, "new")
+        assert {(r.game_id, r.team_id, r.season, r.change) for r in changes.collect()} == {
+            (dropped.game_id, dropped.team_id, season, "added"), (altered.game_id, altered.team_id, season, "changed")}
+        assert _rows(table.read().select(full.columns)) == _rows(full)
+    gone = refresh_features(full.where(f"season <> {season}"), table, "gone")
+    assert {r.change for r in gone.collect()} == {"removed"}
+    assert table.read().where(f"season = {season}").count() == 0
+
+
+def test_season_tables_hold_every_row(spark, odd_root):
+    folder = tempfile.mkdtemp(prefix="tipoff-seasons-")
+    season_tables.store_season_tables(spark, odd_root, folder)
+    counts = season_tables.season_table_counts(spark, folder)
+    once = _rows(counts)
+    rows = {r["table"]: r["n"] for r in counts.groupBy("table").agg(F.sum("rows").alias("n")).collect()}
+    lg = League(spark, odd_root)
+    assert rows["schedule"] == lg.raw.schedule.count() and rows["boxscores"] == lg.raw.boxscores.count()
+    assert rows["odds"] == odds.clean_odds(spark, odd_root).count()
+    test = read_split(spark, os.path.join(folder, "odds"), "test")
+    assert test.count() == odds.clean_odds(spark, odd_root).where("season = 2020").count()
+    season_tables.store_season_tables(spark, odd_root, folder)
+    assert _rows(season_tables.season_table_counts(spark, folder)) == once
 
 
 def test_refetch_merge_is_idempotent(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     table = os.path.join(tempfile.mkdtemp(prefix="tipoff-merge-"), "lines")
-    publish.merge_refetches_into(spark, root, table)
-    once = sorted(map(tuple, spark.read.parquet(table).collect()))
-    publish.merge_refetches_into(spark, root, table)
-    twice = sorted(map(tuple, spark.read.parquet(table).collect()))
-    assert once == twice
+    once = _rows(spark.read.parquet(publish.merge_refetches_into(spark, root, table)))
+    os.makedirs(os.path.join(table, "000000001-stopped"))  # what a merge that was stopped leaves
+    assert _rows(spark.read.parquet(publish.merge_refetches_into(spark, root, table))) == once
+
+
+def test_score_is_stored_with_the_team_games_it_leaves_out(spark, odd_root):
+    out = tempfile.mkdtemp(prefix="tipoff-score-")
+    spark.read.parquet(publish.publish_score(spark, odd_root, out))
+    left_out = spark.read.parquet(os.path.join(out, "reports", "score_mismatches"))
+    assert _rows(left_out) == _rows(odds.reconcile_points(spark, odd_root))

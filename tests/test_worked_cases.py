@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import BOX_SCHEMA, SCHEDULE_SCHEMA, box_row, schedule_row
-from tipoff.operators import grading, odds, ratings, stats
+from tipoff.operators import grading, modelinputs, odds, ratings, stats
 from tipoff.operators.games import team_games
 from tipoff.operators.lineups import extract_lineups, rank_lineup_slots
 
@@ -139,3 +139,31 @@ def test_paired_and_row_losses(spark):
     e = _aligned(spark).select((F.col("predicted") - F.col("actual")).alias("e"))
     l1, sl1 = e.select(F.avg(F.abs("e")), F.avg(smooth_l1(F.col("e")))).first()
     assert (l1, sl1) == (6.1875, 5.6875)
+
+
+def test_folded_names_link_only_where_the_exact_name_misses(spark):
+    rated = spark.createDataFrame(
+        [("00", 0, "a1", "Luka Dončić", 2014), ("00", 1, "b1", "Ann Lee", 2014), ("00", 2, "c1", "ann lee", 2015),
+         ("00", 3, "d1", "Nobody Else", 2014)],
+        "league_id string, row_idx long, player_id string, player_name string, season int")
+    crosswalk = spark.createDataFrame(
+        [("00", 2015, 7, "Luka Doncic"), ("00", 2015, 7, "Luka Dončić"), ("00", 2016, 7, "luka  doncic"),
+         ("00", 2015, 8, "Ann Lee")], "league_id string, season int, player_id long, player_name string")
+    got = {(r.target_season, r.row_idx, r.player_id, r.match)
+           for r in ratings.link_folded_names(rated, crosswalk).collect()}
+    assert got == {(2015, 0, 7, "exact"), (2016, 0, 7, "folded"), (2015, 1, 8, "exact"), (2016, 1, None, None),
+                   (2015, 2, None, None), (2016, 2, None, None), (2015, 3, None, None), (2016, 3, None, None)}
+    pairs = ratings.linked_names(rated, crosswalk).where("match = 'folded'")
+    assert {(r.player_name, r.rating_name) for r in pairs.collect()} == {
+        ("Luka Doncic", "Luka Dončić"), ("luka  doncic", "Luka Dončić")}
+
+
+def test_standardized_inputs_have_mean_zero_and_deviation_one(spark):
+    rows = spark.createDataFrame(
+        [(1, 1, "train", [1.0, 5.0], 0.0), (2, 1, "train", [3.0, 5.0], 0.0), (3, 1, "train", [5.0, 5.0], 0.0),
+         (4, 1, "test", [9.0, 2.0], 0.0)], "game_id long, team_id long, split string, x array<double>, y double")
+    own = {r.game_id: r.z for r in modelinputs.standardize(rows).collect()}
+    assert own == {1: [-1.0, 0.0], 2: [0.0, 0.0], 3: [1.0, 0.0], 4: [0.0, 0.0]}
+    fitted = {r.game_id: r.z for r in modelinputs.standardize(rows, "train").collect()}
+    assert fitted[4] == [3.0, 0.0]
+    assert modelinputs.standardize(rows.limit(0)).count() == 0

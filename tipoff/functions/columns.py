@@ -28,7 +28,7 @@ YEAR_PATTERN = r"(?:^|[^0-9])([0-9]{4})(?:[^0-9]|$)"
 def season_from_id(season_id: str | Column = "season_id") -> Column:
     """'22019' -> 2020: the integer after the first character, plus one."""
     c = F.col(season_id) if isinstance(season_id, str) else season_id
-    return (F.substring(c, 2, 100).try_cast("int") + F.lit(1)).cast("int")
+    return (F.substr(c, F.lit(2)).try_cast("int") + F.lit(1)).cast("int")
 
 
 def home_flag(matchup: str | Column = "matchup") -> Column:

@@ -110,3 +110,32 @@ def pair_opponents(tg: DataFrame) -> DataFrame:
         F.col("own.pts").alias("pts"),
         F.col("opp.pts").alias("opp_pts"),
     )
+
+
+# Team totals averaged in the team form table.
+TEAM_STATS = ("pts", "ast", "oreb", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "stl", "dreb", "blk", "tov")
+
+
+def team_form(schedule: DataFrame) -> DataFrame:
+    """Every team game with the team's season so far, as known the night before.
+
+    Counts and means cover the team's games of that season on strictly earlier
+    dates; a mean skips games without a value. Points allowed come from games
+    with exactly two teams.
+    """
+    tg = (latest_per_key(schedule, TEAM_GAME_KEY, ["fetched_at"],
+                         ["season_id", "game_date", "wl", "fetched_at", *TEAM_STATS])
+          .withColumn("season", season_from_id("season_id")))
+    game = Window.partitionBy("game_id")
+    by_team = game.orderBy("team_id")
+    other_pts = F.when(F.row_number().over(by_team) == 1, F.lead("pts").over(by_team)).otherwise(
+        F.lag("pts").over(by_team))
+    rows = tg.select("*", F.when(F.count("*").over(game) == 2, other_pts).alias("opp_pts"))
+    before = (Window.partitionBy("season", "team_id").orderBy(F.unix_date("game_date"))
+              .rangeBetween(Window.unboundedPreceding, -1))
+    return rows.select(
+        "game_id", "team_id", "season", "game_date",
+        F.count("*").over(before).alias("prior_games"),
+        F.count(F.when(F.col("wl") == "W", 1)).over(before).alias("prior_wins"),
+        F.date_diff("game_date", F.max("game_date").over(before)).alias("rest_days"),
+        *[F.avg(s).over(before).alias(f"{s}_avg") for s in (*TEAM_STATS, "opp_pts")])

@@ -43,7 +43,7 @@ def align_predictions(predictions: DataFrame, clean: DataFrame) -> DataFrame:
             .join(agreed, ["game_id", "team_id"], "inner")
             .select("model", "game_id", "team_id", "season",
                     F.col("schedule_pts").cast("int").alias("actual"), "predicted",
-                    "ou_open", "ou_close", "spread_open", "spread_close"))
+                    "ou_open", "ou_close", "spread_open", "spread_close", "ml"))
 
 
 def forecast_predictions(forecasts: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def forecast_predictions(forecasts: DataFrame) -> DataFrame:
 def game_pairs(aligned: DataFrame) -> DataFrame:
     """Per (model, game) with both team rows: ``first`` and ``second`` by team_id."""
     r = F.struct("team_id", "season", "actual", "predicted", "ou_open", "ou_close",
-                 "spread_open", "spread_close")
+                 "spread_open", "spread_close", "ml")
     return (aligned.groupBy("model", "game_id")
             .agg(F.count(F.lit(1)).alias("_n"), F.min_by(r, F.col("team_id")).alias("first"),
                  F.max_by(r, F.col("team_id")).alias("second"))
@@ -173,3 +173,26 @@ def hit_rates(pairs: DataFrame, season: int | None = 2020) -> DataFrame:
     return (rows.withColumn("_ok", ok.cast("int"))
             .groupBy("model", "market", "line")
             .agg(F.count(F.lit(1)).alias("games"), F.avg("_ok").alias("hit_rate")))
+
+
+def moneyline_returns(pairs: DataFrame) -> DataFrame:
+    """Result of betting one unit per game on the team predicted to score more.
+
+    A game without a favourite in the prediction, or whose chosen team has no
+    moneyline (0), gets no bet. A drawn game returns the stake.
+    """
+    first, second = F.col("first"), F.col("second")
+    chosen = (F.when(first["predicted"] > second["predicted"], F.struct(
+                  first["ml"].alias("ml"), (first["actual"] - second["actual"]).alias("lead")))
+              .when(second["predicted"] > first["predicted"], F.struct(
+                  second["ml"].alias("ml"), (second["actual"] - first["actual"]).alias("lead"))))
+    bets = pairs.select("model", first["season"].alias("season"), chosen.alias("bet")).select(
+        "model", "season", "bet.lead", F.when(F.col("bet.ml") != 0, F.col("bet.ml")).alias("ml"))
+    win = F.when(F.col("ml") > 0, F.col("ml") / 100).otherwise(100 / -F.col("ml"))
+    profit = F.when(F.col("lead") > 0, win).when(F.col("lead") < 0, F.lit(-1.0)).otherwise(F.lit(0.0))
+    graded = bets.groupBy("model", "season").agg(
+        F.count("*").alias("games"), F.count("ml").alias("bets"),
+        F.count_if(F.col("ml").isNotNull() & (F.col("lead") > 0)).alias("won"),
+        F.count_if(F.col("ml").isNotNull() & (F.col("lead") < 0)).alias("lost"),
+        F.coalesce(F.sum(F.when(F.col("ml").isNotNull(), profit)), F.lit(0.0)).alias("profit"))
+    return graded.withColumn("roi", F.when(F.col("bets") > 0, F.col("profit") / F.col("bets")).otherwise(F.lit(0.0)))

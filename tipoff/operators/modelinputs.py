@@ -35,19 +35,13 @@ def assemble_vector(features: DataFrame) -> DataFrame:
                            F.col("team_pts").cast("double").alias("y"))
 
 
-def vector_stats(rows: DataFrame, col: str = "x", by: str | None = "split") -> DataFrame:
-    """Per group, arrays of means and sample deviations by position.
-
-    Positions are exploded and summed with a partial aggregate, so only one
-    row per (group, position) leaves each task; the result has one row per
-    group and is small by construction.
-    """
+def vector_stats(rows: DataFrame, width: int, col: str = "x", by: str | None = "split") -> DataFrame:
+    """Per group, arrays of means and sample deviations of the ``width`` positions,
+    from one aggregate over the rows."""
     keys = [by] if by else []
-    long_ = rows.select(*keys, F.posexplode(col).alias("pos", "v"))
-    per_pos = long_.groupBy(*keys, "pos").agg(F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"))
-    return per_pos.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "mean", "sd"))), lambda s: s["mean"]).alias("_mean"),
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "mean", "sd"))), lambda s: s["sd"]).alias("_sd"))
+    values = [F.get(F.col(col), F.lit(i)) for i in range(width)]
+    return rows.groupBy(*keys).agg(F.array(*[F.avg(v) for v in values]).alias("_mean"),
+                                   F.array(*[F.stddev_samp(v) for v in values]).alias("_sd"))
 
 
 def _array_lit(values) -> F.Column:
@@ -79,10 +73,12 @@ def apply_standardization(rows: DataFrame, stats: list[tuple[str | None, list, l
 
 def fit_standardization(vectors: DataFrame, fit_on: str | None = None) -> list[tuple[str | None, list, list]]:
     """Fitted statistics: per split (``fit_on=None``) or from one split for all."""
+    first = vectors.select(F.size("x")).first()
+    width = first[0] if first else 0
     if fit_on is None:
-        got = vector_stats(vectors.where(F.col("split").isNotNull()), "x", "split").collect()
+        got = vector_stats(vectors.where(F.col("split").isNotNull()), width, "x", "split").collect()
         return [(r["split"], r["_mean"], r["_sd"]) for r in got]
-    got = vector_stats(vectors.where(F.col("split") == fit_on), "x", None).collect()
+    got = vector_stats(vectors.where(F.col("split") == fit_on), width, "x", None).collect()
     return [(None, r["_mean"], r["_sd"]) for r in got]
 
 

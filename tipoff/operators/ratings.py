@@ -2,9 +2,9 @@
 
 Ratings use their own player code and are kept in file order (``row_idx``).
 Per player the operators work on that player's few rows (one per season,
-plus repeats). Target seasons are a table of one row per league season,
-broadcast to the joins that need them, so no join groups a whole league
-into one task.
+plus repeats). Joins with the table of target seasons are left to Spark, which
+broadcasts it once its measured size is small and otherwise splits the
+partitions of large leagues.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from tipoff.session import per_league_season, ship_with_tasks
+from tipoff.session import ship_with_tasks
 
 # All rating values carried by a snapshot, in the order of the ratings file.
 RATING_VALUES = ("poss", "mp", "raptor_box_offense", "raptor_box_defense", "raptor_onoff_offense",
@@ -36,7 +36,7 @@ def target_seasons(played: DataFrame) -> DataFrame:
 def link_player_ids(ratings: DataFrame, crosswalk: DataFrame, targets: DataFrame) -> DataFrame:
     """Each ratings row, per target season of its league, with the box player
     ids of that league season carrying exactly its name (null if none)."""
-    r = (ratings.join(per_league_season(targets), "league_id")
+    r = (ratings.join(targets, "league_id")
          .select("league_id", "target_season", "row_idx",
                  F.col("player_id").alias("rating_player_id"), "player_name", "season"))
     cw = crosswalk.select("league_id", F.col("season").alias("target_season"), "player_name",
@@ -66,7 +66,7 @@ def select_rating_snapshot(ratings: DataFrame, targets: DataFrame) -> DataFrame:
              .agg(F.max_by(v, F.col("row_idx")).alias("last"),
                   F.max_by(F.when(F.col("season") != F.col("_last_season"), v),
                            F.when(F.col("season") != F.col("_last_season"), F.col("row_idx"))).alias("other")))
-    joined = cands.join(per_league_season(targets), "league_id")
+    joined = cands.join(targets, "league_id")
     pick = F.when(F.col("last.source_season") != F.col("target_season"), F.col("last")).otherwise(F.col("other"))
     return (joined.select("league_id", "target_season", F.col("player_id").alias("rating_player_id"),
                           pick.alias("s"))
@@ -85,7 +85,7 @@ def select_rating_snapshot_prior(ratings: DataFrame, targets: DataFrame) -> Data
     """
     value_type = ratings.select(_values_struct(ratings).alias("v")).schema["v"].dataType
     players = ratings.select("league_id", "player_id").distinct()
-    probes = (players.join(per_league_season(targets), "league_id")
+    probes = (players.join(targets, "league_id")
               .select("league_id", "player_id", F.col("target_season").alias("_season"),
                       F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_order"),
                       F.lit(None).cast(value_type).alias("v")))
@@ -176,3 +176,38 @@ def unmatched_rating_names(ratings: DataFrame, crosswalk: DataFrame) -> DataFram
     pairs = box_names.join(rating_groups, ["league_id", "_fold"], "inner").drop("_fold")
     return (missing.join(pairs, ["league_id", "player_name"], "inner")
             .select("league_id", "season", "player_id", "player_name", "rating_player_id", "rating_name"))
+
+
+def linked_names(ratings: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Pairs of box-score name and ratings name per league, with how they match.
+
+    A name that the league's ratings carry exactly links to itself. Any other
+    name links to every ratings name that is equal after folding.
+    """
+    rated = ratings.select("league_id", F.col("player_name").alias("rating_name")).distinct()
+    names = crosswalk.select("league_id", "player_name").distinct()
+    exact = rated.withColumn("player_name", F.col("rating_name"))
+    known = names.join(exact, ["league_id", "player_name"], "left")
+    missing = (known.where(F.col("rating_name").isNull()).select("league_id", "player_name")
+               .withColumn("_fold", fold_name_udf("player_name")))
+    folded = missing.join(rated.withColumn("_fold", fold_name_udf("rating_name")), ["league_id", "_fold"])
+    columns = ["league_id", "player_name", "rating_name"]
+    return (known.where(F.col("rating_name").isNotNull()).select(*columns, F.lit("exact").alias("match"))
+            .unionByName(folded.select(*columns, F.lit("folded").alias("match"))))
+
+
+def link_folded_names(ratings: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Each ratings row, per target season of its league, with the box players
+    linked by exact or folded name (null if none).
+
+    A player whose several names reach one ratings row counts once, as an
+    exact match if any of the names is exact.
+    """
+    links = (crosswalk.join(linked_names(ratings, crosswalk), ["league_id", "player_name"])
+             .groupBy("league_id", F.col("season").alias("target_season"), F.col("rating_name").alias("player_name"),
+                      "player_id").agg(F.min("match").alias("match")))
+    targets = crosswalk.select("league_id", F.col("season").alias("target_season")).distinct()
+    rows = ratings.join(targets, "league_id").select(
+        "league_id", "target_season", "row_idx", F.col("player_id").alias("rating_player_id"), "player_name", "season")
+    return rows.join(links, ["league_id", "target_season", "player_name"], "left").select(
+        "league_id", "target_season", "row_idx", "rating_player_id", "player_name", "season", "player_id", "match")

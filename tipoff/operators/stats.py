@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tipoff.functions.columns import (RATE_STATS, clock_malformed, clock_to_seconds, per48)
 from tipoff.operators.dedupe import latest_per_key
-from tipoff.session import per_league_season
 
 LINE_KEY = ("game_id", "team_id", "player_id")
 # Box-score columns carried by the current line table; team abbreviation,
@@ -27,7 +26,7 @@ LINE_COLUMNS = ("game_id", "team_id", "player_id", "league_id", "player_name", "
 
 # Columns the point-in-time form needs: identity, position, clock and the
 # thirteen rate stats.
-FORM_COLUMNS = ("game_id", "team_id", "player_id", "league_id", "player_name", "start_position", "min",
+FORM_COLUMNS = ("game_id", "team_id", "player_id", "player_name", "start_position", "min",
                 *RATE_STATS, "fetched_at")
 
 
@@ -41,9 +40,9 @@ def current_lines(boxscores: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
 
 
 def dated_lines(lines: DataFrame, tg: DataFrame) -> DataFrame:
-    """Attach game_date and season from the team game; lines without one go."""
-    dates = tg.select("game_id", "team_id", "game_date", "season")
-    return lines.join(dates, ["game_id", "team_id"], "inner")
+    """Attach league, game_date and season from the team game; lines without one go."""
+    dates = tg.select("game_id", "team_id", "league_id", "game_date", "season")
+    return lines.drop("league_id").join(dates, ["game_id", "team_id"], "inner")
 
 
 def played_lines(boxscores: DataFrame, tg: DataFrame) -> DataFrame:
@@ -114,13 +113,10 @@ def player_season_rates(played: DataFrame) -> DataFrame:
 def player_calendar(played: DataFrame) -> DataFrame:
     """Dense (league, season, day, player) form as of the night before each day.
 
-    Days span the league season's first to last played date. Lines are summed
-    per player and day, once; bounds and players come from those sums; the grid of days is generated per player from the
-    league-season bounds (one row per league season, broadcast). Grid rows and
-    daily rows are unioned and one running window per player-season, with
-    each day's grid row ordered before that day's totals, adds up the days
-    strictly before each calendar day. The union costs one shuffle where a
-    join followed by a window would cost two.
+    Days span the league season's first to last played date. Form only changes
+    after a game day, so the running totals are taken over game days, plus one
+    mark before the season's first day and one on its last. Each of these rows
+    then spreads over the days since the row before it.
     """
     daily = played.groupBy("league_id", "season", "player_id", "game_date").agg(
         F.sum("seconds").cast("long").alias("_d_seconds"),
@@ -128,22 +124,22 @@ def player_calendar(played: DataFrame) -> DataFrame:
     bounds = daily.groupBy("league_id", "season").agg(
         F.min("game_date").alias("_lo"), F.max("game_date").alias("_hi"))
     players = daily.select("league_id", "season", "player_id").distinct()
-    value_cols = ["_d_seconds", *[f"_d_{s}" for s in RATE_STATS]]
-    grid = (players.join(per_league_season(bounds), ["league_id", "season"])
-            .select("league_id", "season", "player_id",
-                    F.explode(F.sequence("_lo", "_hi")).alias("calendar_date"),
-                    F.lit(0).alias("_kind"), *[F.lit(None).cast("long").alias(c) for c in value_cols]))
-    totals = daily.select("league_id", "season", "player_id", F.col("game_date").alias("calendar_date"),
-                          F.lit(1).alias("_kind"), *value_cols)
-    w = (Window.partitionBy("league_id", "season", "player_id").orderBy("calendar_date", "_kind")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    out = grid.unionByName(totals).select(
-        "league_id", "season", "player_id", "calendar_date", "_kind",
-        F.coalesce(F.sum("_d_seconds").over(w), F.lit(0)).cast("long").alias("prior_seconds"),
-        *[F.coalesce(F.sum(f"_d_{s}").over(w), F.lit(0)).cast("long").alias(f"_t_{s}") for s in RATE_STATS])
-    out = out.where(F.col("_kind") == 0)
-    return out.select("league_id", "season", "calendar_date", "player_id", "prior_seconds",
-                      *_rates_from_totals(out, "prior_seconds"))
+    marks = players.join(bounds, ["league_id", "season"]).select(
+        "league_id", "season", "player_id", F.explode(F.array(F.date_sub("_lo", 1), F.col("_hi"))).alias("game_date"))
+    days = daily.withColumn("_mark", F.lit(0)).unionByName(
+        marks.withColumn("_mark", F.lit(1)), allowMissingColumns=True)
+    order = Window.partitionBy("league_id", "season", "player_id").orderBy("game_date", "_mark")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    spans = days.select(
+        "league_id", "season", "player_id", F.lag("game_date").over(order).alias("_since"), "game_date",
+        F.coalesce(F.sum("_d_seconds").over(before), F.lit(0)).cast("long").alias("prior_seconds"),
+        *[F.coalesce(F.sum(f"_d_{s}").over(before), F.lit(0)).cast("long").alias(f"_t_{s}") for s in RATE_STATS])
+    rated = spans.where("_since < game_date").select(
+        "league_id", "season", "player_id", "_since", "game_date", "prior_seconds",
+        *_rates_from_totals(spans, "prior_seconds"))
+    return rated.select(
+        "league_id", "season", F.explode(F.sequence(F.date_add("_since", 1), F.col("game_date"))).alias("calendar_date"),
+        "player_id", "prior_seconds", *RATE_COLUMNS)
 
 
 def player_crosswalk(played: DataFrame) -> DataFrame:

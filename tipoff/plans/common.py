@@ -13,13 +13,14 @@ class League:
     """Lazy, current views of one data root's raw tables.
 
     Every method returns a new lazy plan; nothing is computed until an action
-    runs, so a job only pays for the pieces it uses.
+    runs, so a job only pays for the pieces it uses. ``fetched_before`` gives
+    the tables as they stood at that instant.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fetched_before: str | None = None):
         self.spark = spark
         self.root = root
-        self.raw = Tables(spark, root)
+        self.raw = Tables(spark, root, fetched_before)
 
     def team_games(self, named: bool = False) -> DataFrame:
         """Latest fetch per (game_id, team_id); ``named`` maps schedule aliases."""
@@ -46,7 +47,7 @@ class League:
         return stats.player_crosswalk(self.played())
 
     def targets(self) -> DataFrame:
-        return ratings.target_seasons(self.played())
+        return ratings.target_seasons(self.crosswalk())
 
     def snapshot(self, mode: str = "any") -> DataFrame:
         """Prior rating per (league, target season, rating player).

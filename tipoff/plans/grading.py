@@ -35,7 +35,7 @@ def current_forecasts(spark: SparkSession, root: str) -> DataFrame:
 
 def align_predictions_odds(spark: SparkSession, root: str) -> DataFrame:
     """Current forecasts beside actual points and complete lines."""
-    return aligned_rows(League(spark, root))
+    return aligned_rows(League(spark, root)).drop("ml")
 
 
 def game_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -68,6 +68,11 @@ def backtest_hit_rates(spark: SparkSession, root: str, season: int = 2020) -> Da
     return grading.hit_rates(pairs(League(spark, root)), season)
 
 
+def backtest_moneyline(spark: SparkSession, root: str) -> DataFrame:
+    """Profit per model and season of one unit bet on each predicted winner."""
+    return grading.moneyline_returns(pairs(League(spark, root)))
+
+
 def validate_score_args(bet: str, category: str, buffer: float) -> None:
     if bet not in BETS:
         raise ValueError(f"bet must be 'spread' or 'over/under', not {bet!r}")

@@ -4,12 +4,13 @@ them, and resumable multi-stage runs.
 Every table is written with dynamic partition overwrite, so a job replaces
 only the partitions it recomputes and a rerun after a stop rewrites them
 with the same rows. Stages record completion, and resumed runs skip
-finished stages or seasons.
+finished stages.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,13 @@ from tipoff.ml import store
 from tipoff.ml.train import ATTENTION_DEFAULT, MLP_DEFAULT
 from tipoff.operators import checks, grading
 from tipoff.plans import features as feature_jobs
-from tipoff.plans import ingest, models, odds, players, quality, schedule
+from tipoff.plans import grading as grading_jobs
+from tipoff.plans import ingest, models, odds, players, quality, ratings, schedule
 from tipoff.plans.common import League
 from tipoff.plans.grading import aligned_rows
+from tipoff.plans.refresh import refresh_features
 from tipoff.sources.sinks import mark_done, stage_done, write_partitioned
+from tipoff.streaming.state import BucketTable, finished_folders
 
 
 def _report(df: DataFrame, path: str) -> None:
@@ -65,23 +69,20 @@ def publish_payload_lines(spark: SparkSession, root: str, out: str) -> tuple[str
 
 
 def merge_refetches_into(spark: SparkSession, root: str, table: str) -> str:
-    """Merge the payloads' lines into the stored line table at ``table``.
+    """Merge the payloads' lines into the line table kept in folder ``table``.
 
-    The merge keeps the latest fetch per key (the stored row on ties) and is
-    idempotent: merging the same payloads again leaves the same table. The
-    merged table is written beside the old one and then takes its place.
+    The merge keeps the latest fetch per key (the stored row on ties), so
+    merging the same payloads again gives the same table. Each merge is written
+    as a new version beside the last complete one, which stays readable and is
+    where a rerun after a stop starts from. Returns the path of the new version.
     """
     lines, _ = ingest.boxscore_payloads(spark, root)
-    if stage_done(spark, table):
-        stored = spark.read.parquet(table)
-    else:
-        stored = League(spark, root).raw.boxscores
-    merged = ingest.merge_refetches(stored, lines)
-    staging = table.rstrip("/") + "_next"
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(table)
-    mark_done(spark, table)
-    return table
+    versions = finished_folders(spark, table)
+    stored = spark.read.parquet(f"{table}/{versions[-1]}") if versions else League(spark, root).raw.boxscores
+    number = int(versions[-1].partition("-")[0]) + 1 if versions else 0
+    path = f"{table}/{number:09d}-{uuid.uuid4().hex}"
+    ingest.merge_refetches(stored, lines).write.parquet(path)
+    return path
 
 
 PRESETS = {"base": feature_jobs.base_features, "rated": feature_jobs.rated_features,
@@ -89,26 +90,33 @@ PRESETS = {"base": feature_jobs.base_features, "rated": feature_jobs.rated_featu
            "wide": feature_jobs.wide_features}
 
 
-def publish_features(spark: SparkSession, root: str, out: str, preset: str = "base") -> str:
-    """Feature table partitioned by split and season, one season at a time.
+def publish_features(spark: SparkSession, root: str, out: str, preset: str = "base") -> BucketTable:
+    """Bring the stored feature table up to date, with a report of the rows that changed.
 
-    Seasons already written are skipped on a rerun, so a stopped job resumes
-    without rewriting finished partitions. The season filter sits on a
-    window partition key, so Catalyst pushes it below the season windows.
+    All seasons are computed in one pass; only those that differ from the stored
+    table are written.
     """
-    lg = League(spark, root)
-    path = os.path.join(out, f"features_{preset}")
-    seasons = [r["season"] for r in lg.team_games().select("season").distinct().orderBy("season").collect()]
-    for season in seasons:
-        marker = os.path.join(path, "_seasons", str(season))
-        if stage_done(spark, marker):
-            continue
-        feats = PRESETS[preset](lg).where(F.col("season") == season)
-        write_partitioned(feats.withColumn("split", F.coalesce("split", F.lit("none"))), path,
-                          ["split", "season"])
-        mark_done(spark, marker)
+    table = BucketTable(spark, os.path.join(out, f"features_{preset}"))
+    changes = refresh_features(PRESETS[preset](League(spark, root)), table, uuid.uuid4().hex)
+    _report(changes, os.path.join(out, "reports", f"features_{preset}_changes"))
     _report(quality.check_unique_keys(spark, root), os.path.join(out, "reports", "repeated_keys"))
     _report(quality.check_matchups(spark, root), os.path.join(out, "reports", "game_shapes"))
+    return table
+
+
+def publish_rating_links(spark: SparkSession, root: str, out: str) -> str:
+    """Rating rows linked to players, with the name pairs that only folding links."""
+    path = os.path.join(out, "rating_links")
+    write_partitioned(ratings.player_rating_link_folded(spark, root), path, ["league_id", "target_season"])
+    _report(ratings.folded_name_pairs(spark, root), os.path.join(out, "reports", "folded_name_pairs"))
+    return path
+
+
+def publish_score(spark: SparkSession, root: str, out: str, **bet) -> str:
+    """One model's bets, with the team games left out because their points differ."""
+    path = os.path.join(out, "score")
+    _report(grading_jobs.score_model_mismatches(spark, root), os.path.join(out, "reports", "score_mismatches"))
+    _report(grading_jobs.score_model(spark, root, **bet), path)
     return path
 
 

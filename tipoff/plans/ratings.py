@@ -53,3 +53,15 @@ def unmatched_rating_names(spark: SparkSession, root: str) -> DataFrame:
     """Box names that miss the ratings exactly but match after folding."""
     lg = League(spark, root)
     return ratings.unmatched_rating_names(lg.raw.ratings, lg.crosswalk())
+
+
+def player_rating_link_folded(spark: SparkSession, root: str) -> DataFrame:
+    """Box-score players of every ratings row, by folded name where the exact name misses."""
+    lg = League(spark, root)
+    return ratings.link_folded_names(lg.raw.ratings, lg.crosswalk())
+
+
+def folded_name_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The pairs of box-score name and ratings name that only folding links, for review."""
+    lg = League(spark, root)
+    return ratings.linked_names(lg.raw.ratings, lg.crosswalk()).where("match = 'folded'").drop("match")

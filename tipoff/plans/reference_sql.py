@@ -49,7 +49,7 @@ lines AS (
 
 PLAYED_CTE = TEAM_GAMES_CTE + "," + LINES_CTE + """,
 played AS (
-  SELECT l.*, t.game_date, t.season FROM lines l JOIN tg t USING (game_id, team_id)
+  SELECT l.* REPLACE (t.league_id AS league_id), t.game_date, t.season FROM lines l JOIN tg t USING (game_id, team_id)
   WHERE l.seconds IS NOT NULL
 )"""
 
@@ -593,6 +593,41 @@ j AS (SELECT coalesce(r.league_id, b.league_id) AS league_id, coalesce(r.player_
       FROM r FULL JOIN b ON r.league_id = b.league_id AND r.player_name = b.player_name)
 SELECT * FROM j WHERE rating_ids > 1 OR box_ids > 1"""
 
+BUILD_TEAM_FORM_FEATURES = "WITH " + TEAM_GAMES_CTE + f""",
+sides AS (
+  SELECT a.*, b.pts AS opp_pts
+  FROM tg a LEFT JOIN tg b ON a.game_id = b.game_id AND a.team_id <> b.team_id
+       AND a.game_id IN (SELECT game_id FROM tg GROUP BY game_id HAVING count(*) = 2)
+)
+SELECT a.game_id, a.team_id, a.season, a.game_date, count(b.game_id) AS prior_games,
+       count(b.game_id) FILTER (b.wl = 'W') AS prior_wins,
+       CAST(a.game_date - max(b.game_date) AS INTEGER) AS rest_days,
+       {_cols("avg(b.{s}) AS {s}_avg")}, avg(b.opp_pts) AS opp_pts_avg
+FROM tg a LEFT JOIN sides b ON a.team_id = b.team_id AND a.season = b.season AND b.game_date < a.game_date
+GROUP BY a.game_id, a.team_id, a.season, a.game_date"""
+
+BACKTEST_MONEYLINE = "WITH " + ALIGNED_CTE + """,
+sides AS (
+  SELECT a.model, a.game_id, a.season, a.team_id, c.ml, a.actual - b.actual AS lead,
+         a.predicted > b.predicted AS chosen
+  FROM aligned a JOIN aligned b ON a.model = b.model AND a.game_id = b.game_id AND a.team_id <> b.team_id
+  JOIN clean c ON c.game_id = a.game_id AND c.team_id = a.team_id
+),
+bets AS (
+  SELECT *, CASE WHEN lead < 0 THEN -1.0e0 WHEN lead = 0 THEN 0.0e0 WHEN ml > 0 THEN ml / 100.0e0
+                 ELSE 100.0e0 / abs(ml) END AS gain
+  FROM sides WHERE chosen AND ml <> 0
+),
+played_games AS (SELECT model, season, count(DISTINCT game_id) AS games FROM sides GROUP BY ALL),
+results AS (
+  SELECT model, season, count(*) AS bets, count(*) FILTER (lead > 0) AS won, count(*) FILTER (lead < 0) AS lost,
+         sum(gain) AS profit
+  FROM bets GROUP BY ALL
+)
+SELECT g.model, g.season, g.games, coalesce(bets, 0) AS bets, coalesce(won, 0) AS won, coalesce(lost, 0) AS lost,
+       coalesce(profit, 0.0e0) AS profit, coalesce(profit / bets, 0.0e0) AS roi
+FROM played_games g LEFT JOIN results r ON g.model = r.model AND g.season = r.season"""
+
 # Query name -> reference SQL, for every job that has one.
 REFERENCE_SQL = {
     "load_schedule": LOAD_SCHEDULE,
@@ -644,4 +679,6 @@ REFERENCE_SQL = {
     "link_player_ids": LINK_PLAYER_IDS,
     "impute_missing_ratings": IMPUTE_MISSING_RATINGS,
     "ambiguous_rating_names": AMBIGUOUS_RATING_NAMES,
+    "build_team_form_features": BUILD_TEAM_FORM_FEATURES,
+    "backtest_moneyline": BACKTEST_MONEYLINE,
 }

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.functions.columns import season_split
+from tipoff.functions.columns import season_from_id, season_split
 from tipoff.operators import games, sampling
 from tipoff.plans.common import League
 
@@ -38,8 +38,8 @@ def pair_opponents(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_season_split(spark: SparkSession, root: str) -> DataFrame:
     """Train / dev / test label per league season."""
-    tg = League(spark, root).team_games()
-    return (tg.select("league_id", "season").distinct()
+    schedule = League(spark, root).raw.schedule
+    return (schedule.select("league_id", season_from_id("season_id").alias("season")).distinct()
             .withColumn("split", season_split("season")))
 
 
@@ -81,6 +81,11 @@ def approx_season_summary(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("approx_players", F.lit(0)).cast("double").alias("approx_players")))
 
 
+def build_team_form_features(spark: SparkSession, root: str) -> DataFrame:
+    """Record, rest and average statistics of every team before each of its games."""
+    return games.team_form(League(spark, root).raw.schedule)
+
+
 def ordered_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first ``n`` team games by date, game and team."""
     tg = League(spark, root).team_games()

@@ -6,7 +6,6 @@ import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def build_session(app_name: str = "tipoff", master: str | None = None,
@@ -54,19 +53,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.cache()
 
 
-def per_league_season(df: DataFrame) -> DataFrame:
-    """Broadcast a table keyed by league season (or by odds workbook, one per
-    league season).
-
-    Its size is bounded by construction: one row per league and season, so
-    it grows with the number of leagues and years, never with games or
-    lines (ten thousand leagues over a century is a million small rows).
-    Broadcasting it keeps the large side of the join where it is, with no
-    counting pass and no extra shuffle stage.
-    """
-    return F.broadcast(df)
-
-
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tipoff.session import table_path
 
@@ -18,11 +19,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Tables:
     """Lazy access to the raw tables of one data root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fetched_before: str | None = None):
         self.spark = spark
         self.root = root
+        self.fetched_before = fetched_before
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
-            return read_table(self.spark, self.root, name)
+            table = read_table(self.spark, self.root, name)
+            if self.fetched_before and "fetched_at" in table.columns:
+                table = table.where(F.col("fetched_at") < F.lit(self.fetched_before).cast("timestamp"))
+            return table
         raise AttributeError(name)
