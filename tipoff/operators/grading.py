@@ -51,10 +51,11 @@ def forecast_predictions(forecasts: DataFrame) -> DataFrame:
         "model", "game_id", "team_id", F.col("predicted_pts").alias("predicted"))
 
 
-def game_pairs(aligned: DataFrame) -> DataFrame:
-    """Per (model, game) with both team rows: ``first`` and ``second`` by team_id."""
+def game_pairs(aligned: DataFrame, *extra: str) -> DataFrame:
+    """Per (model, game) with both team rows: ``first`` and ``second`` by team_id,
+    each with the ``extra`` columns too."""
     r = F.struct("team_id", "season", "actual", "predicted", "ou_open", "ou_close",
-                 "spread_open", "spread_close", "ml")
+                 "spread_open", "spread_close", *extra)
     return (aligned.groupBy("model", "game_id")
             .agg(F.count(F.lit(1)).alias("_n"), F.min_by(r, F.col("team_id")).alias("first"),
                  F.max_by(r, F.col("team_id")).alias("second"))

@@ -70,7 +70,7 @@ def backtest_hit_rates(spark: SparkSession, root: str, season: int = 2020) -> Da
 
 def backtest_moneyline(spark: SparkSession, root: str) -> DataFrame:
     """Profit per model and season of one unit bet on each predicted winner."""
-    return grading.moneyline_returns(pairs(League(spark, root)))
+    return grading.moneyline_returns(grading.game_pairs(aligned_rows(League(spark, root)), "ml"))
 
 
 def validate_score_args(bet: str, category: str, buffer: float) -> None:
