@@ -20,7 +20,7 @@ MAX_TERMS = 2_000
 MIN_DOCUMENTS = 5
 MIN_ASSOCIATION = 25.0  # chi-squared with one degree of freedom
 MIN_LIFT = 2.0
-STEMS = (4, 5)
+STEMS = (4, 5, 6, 7)  # bytes
 BLOCK = 32
 NEIGHBOURS = 15
 EVIDENCE = 3
@@ -33,7 +33,11 @@ def terms_of(said: set[bytes]) -> set[bytes]:
 
 
 class Vocabulary:
-    """Counts the chosen terms in a text."""
+    """Counts the chosen terms in a text, and all its words as one more term.
+
+    The count of all words lets a text full of telling words differ from one
+    that holds such a word by chance.
+    """
 
     def __init__(self, terms: list[bytes]):
         self.number = {term: i for i, term in enumerate(terms)}
@@ -48,7 +52,7 @@ class Vocabulary:
             if met := {word[:n] for word in said} & stems:
                 held = Counter(word[:n] for word in split if len(word) > n and word[:n] in met)
                 found += [(self.number[stem + b"*"], count) for stem, count in held.items()]
-        return sorted(found)
+        return sorted(found) + [(len(self.number), len(split))] * bool(split)
 
 
 class ExampleIndex:
@@ -57,14 +61,17 @@ class ExampleIndex:
     Examples with like terms stand together in blocks, and each term knows its
     largest weight per block. A search compares the blocks with the highest
     possible cosines, then only those that can still reach the k-th best.
+    Examples without a telling term all point the same way, so the ``NEIGHBOURS``
+    smallest ids stand for them in a search.
     """
 
     def __init__(self, examples: list[tuple[int, int, list[tuple[int, int]]]], idf: np.ndarray):
         self.idf = idf
-        blank = [label for _, label, counts in examples if not counts]
-        self.blank_score = (sum(blank) + 1) / (len(blank) + 2)
+        blank = sorted(e for e in examples if len(e[2]) < 2)
+        self.blank_score = (sum(label for _, label, _ in blank) + 1) / (len(blank) + 2)
         self.prior = (sum(label for _, label, _ in examples) + 1) / (len(examples) + 2)
-        held = sorted((e for e in examples if e[2]), key=lambda e: (e[2], e[0]))
+        held = sorted([e for e in examples if len(e[2]) > 1] + [e for e in blank if e[2]][:NEIGHBOURS],
+                      key=lambda e: (e[2], e[0]))
         self.ids = np.array([e[0] for e in held], np.int64)
         self.labels = np.array([e[1] for e in held], np.int64)
         self.borders = np.arange(0, len(held) + BLOCK, BLOCK)
@@ -107,7 +114,7 @@ class ExampleIndex:
 
     def score(self, counts: list[tuple[int, int]]) -> tuple[float, list[dict]]:
         """Chance of label 1, and the examples that speak loudest."""
-        if not counts:
+        if len(counts) < 2:  # no telling term
             return self.blank_score, []
         key = tuple(counts)
         if key not in self.known:
@@ -153,8 +160,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1). At most ``max_examples``
     of its rows, chosen by a hash of the id, serve as examples; terms that tell
-    the labels apart are chosen from them. How many documents hold each term is
-    counted over all documents. The score is the average label of the
+    the labels apart are chosen from them, and a text's number of words counts as
+    one more term. How many documents hold each term is counted over all documents. The score is the average label of the
     ``NEIGHBOURS`` most similar examples weighted by cosine, drawn towards the
     overall rate when they are few or far.
 
@@ -177,7 +184,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, kind)], ["doc_id", "counts"])
 
     counted = cut_lineage(docs.mapInArrow(count, "doc_id long, counts array<struct<term:long,n:long>>"))
-    held = np.zeros(len(terms))
+    held = np.zeros(len(terms) + 1)
     for row in counted.select(F.explode("counts.term").alias("term")).groupBy("term").count().collect():
         held[row["term"]] = row["count"]  # one row a term
     idf = np.log((1 + counted.count()) / (1 + held)) + 1
