@@ -18,6 +18,22 @@ retain the above copyright notice, this list of conditions and the following dis
 of conditions and the following disclaimer in the documentation and/or other materials provided with the
 distribution."""
 
+BSD_WARRANTY = """This software is provided by <<var;match=12>> "as is" and any express or implied warranties, including,
+but not limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed. In no
+event shall <<var;match=12>> be liable for any direct, indirect, incidental, special, exemplary, or consequential
+damages (including, but not limited to, procurement of substitute goods or services; loss of use, data, or profits; or
+business interruption) however caused and on any theory of liability, whether in contract, strict liability, or tort
+(including negligence or otherwise) arising in any way out of the use of this software, even if advised of the
+possibility of such damage."""
+
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies. The software is
+provided "as is" and <<var;match=12>> {disclaims} all warranties with regard to this software including all implied
+warranties of merchantability and fitness. In no event shall <<var;match=12>> be liable for any special, direct,
+indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or profits, whether in an
+action of contract, negligence or other tortious action, arising out of or in connection with the use or performance of
+this software."""
+
 TEMPLATES = {
     "mit": [
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -30,13 +46,13 @@ TEMPLATES = {
         "licensed under the <<beginOptional>>terms of the<<endOptional>> MIT License",
     ],
     "isc": [
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+        ISC.format(disclaims="disclaims"),
+        ISC.format(disclaims="disclaim"),  # several holders
     ],
     "bsd": [
         REDISTRIBUTION + """ <<beginOptional>><<beginOptional>>3.<<endOptional>> Neither the name of
         <<var;match=12>> nor the names of its contributors may be used to endorse or promote products derived from this
-        software without specific prior written permission.<<endOptional>> This software is provided by""",
+        software without specific prior written permission.<<endOptional>> """ + BSD_WARRANTY,
         "licensed under the <<var;match=2>> BSD <<var;match=2>> License",
     ],
     "apache": [
