@@ -8,6 +8,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
@@ -27,6 +28,8 @@ NEW_LINE = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|sect
                       r"title|head|body|hr|dt|dd|form|main|aside)\b[^>]*>")
 TAG = re.compile(r"</?[A-Za-z!?][^>]*>")
 BLANKS = re.compile(r"[^\S\n]+")
+CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\r\n]*\r\n")
+PIECE = 1 << 16
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 
@@ -49,6 +52,61 @@ def split_message(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
                     if found], body
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """A chunked body in one piece; one that is not chunked stays as it is."""
+    parts, at = [], 0
+    while found := CHUNK_SIZE.match(body, at):
+        end = found.end() + int(found[1], 16)
+        if end == found.end():
+            return b"".join(parts)
+        if body[end:end + 2] not in (b"\r\n", b"\r", b""):
+            break
+        parts.append(body[found.end():end])
+        at = end + 2
+    return b"".join(parts) if parts else body
+
+
+def inflated(data: bytes, window: int) -> bytes | None:
+    """Compressed data as far as it can be read; None if it cannot be read at all."""
+    parts: list[bytes] = []
+    complete = False
+    while data:
+        reader = zlib.decompressobj(window)
+        try:
+            for at in range(0, len(data), PIECE):
+                parts.append(reader.decompress(data[at:at + PIECE]))
+                if reader.eof:
+                    break
+        except zlib.error:
+            break
+        complete |= reader.eof
+        data = reader.unused_data + data[at + PIECE:]
+    return b"".join(parts) if complete or any(parts) else None
+
+
+def content_of(body: bytes, headers: list[tuple[str, str]]) -> bytes:
+    """The body without its content and transfer codings; empty if a coding is not known.
+
+    Archives often keep the headers of bodies that they have decoded
+    themselves, so a body that is not coded as they say stays as it is.
+    """
+    codings = [coding.strip().lower() for wanted in ("content-encoding", "transfer-encoding")
+               for name, value in headers if name.lower() == wanted for coding in value.split(",")]
+    for coding in reversed(codings):
+        if coding == "chunked":
+            body = joined_chunks(body)
+        elif coding in ("gzip", "x-gzip"):
+            found = inflated(body, 31)
+            body = body if found is None else found
+        elif coding == "deflate":  # with or without the zlib head
+            found = inflated(body, 15)
+            found = inflated(body, -15) if found is None else found
+            body = body if found is None else found
+        elif coding not in ("", "identity"):
+            return b""
+    return body
+
+
 def decoded(body: bytes, content_type: str) -> str:
     found = CHARSET.search(content_type)
     try:
@@ -81,7 +139,7 @@ def derive(source: str, uri: str | None, date: str | None, message: bytes) -> li
     """The metadata and the conversion record of one response."""
     status, headers, body = split_message(message)
     kind = next((value for name, value in headers if name.lower() == "content-type"), "")
-    page = decoded(body, kind)
+    page = decoded(content_of(body, headers), kind)
     is_page = "html" in kind.lower() or not kind
     text = (plain_text(page) if is_page else page if kind.lower().startswith("text/") else "").encode()
     facts = {"status": status, "headers": headers, "source-payload-digest": digest(body),
@@ -118,11 +176,13 @@ def derive_records(responses: DataFrame) -> DataFrame:
     and ``message binary`` (the HTTP response with its head). Both records
     refer to the response and to each other and carry its address, date and
     payload digest. The metadata block holds the status line, all source
-    headers, and a page's title and links.
+    headers, and a page's title and links. Chunks, gzip and deflate are undone
+    before a body is read; digest and length are those of the stored payload.
 
     A null message counts as empty, and null addresses and dates are left out.
     Responses with a null id are left out, as nothing could refer to them.
-    Content that is not text converts to an empty block.
+    Content that is not text, or is compressed in another way, converts to an
+    empty block.
     """
     return (responses.where(F.col("record_id").isNotNull()).select("record_id", "target_uri", "date", "message")
             .mapInArrow(_derive_all, RECORD))
