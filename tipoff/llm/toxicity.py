@@ -19,7 +19,6 @@ MAX_EXAMPLES = 20_000
 MAX_TERMS = 2_000
 MIN_DOCUMENTS = 5
 MIN_ASSOCIATION = 25.0  # chi-squared with one degree of freedom
-MIN_LIFT = 2.0
 STEMS = (4, 5, 6, 7)  # bytes
 BLOCK = 32
 NEIGHBOURS = 15
@@ -142,14 +141,14 @@ def _associations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _telling_terms(examples: DataFrame) -> list[bytes]:
-    """Terms that make label 1 at least ``MIN_LIFT`` times as likely, surest first, ``MAX_TERMS`` at most."""
+    """Terms that speak for or against label 1, surest first, ``MAX_TERMS`` at most."""
     size = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("marked")).first()
     counts = examples.mapInArrow(_associations, "term binary, n long, marked long").groupBy("term").agg(
         F.sum("n").alias("n"), F.sum("marked").alias("marked")).where(F.col("n") >= MIN_DOCUMENTS)
     n, marked, all_, all_marked = F.col("n") * 1.0, F.col("marked"), float(size["n"]), float(size["marked"])
     spread = n * all_marked * (all_ - n) * (all_ - all_marked)
     strength = F.when(spread > 0, all_ * (all_ * marked - n * all_marked) ** 2 / spread).otherwise(0.0)
-    rows = (counts.where(marked * all_ >= MIN_LIFT * n * all_marked).select("term", strength.alias("strength")).where(F.col("strength") >= MIN_ASSOCIATION)
+    rows = (counts.select("term", strength.alias("strength")).where(F.col("strength") >= MIN_ASSOCIATION)
             .orderBy(F.desc("strength"), "term").limit(MAX_TERMS).collect())
     return [bytes(row["term"]) for row in rows]
 
