@@ -1,14 +1,18 @@
 """Payload parsing, workbook decoding and partitioned writes."""
 
+import csv
+import datetime as dt
 import io
 import json
 import os
 import tempfile
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tipoff.sources import payloads as pl
+from tipoff.sources.files import read_raw_csv
 from tipoff.sources.sinks import stage_done, write_partitioned
 from tipoff.sources.workbooks import decode_odds_workbook
 
@@ -93,7 +97,6 @@ def test_raw_csv_export_reads_by_name(spark):
         f.write("0,0021500001,5,9,Ann Bee,F,30:15,12.0,3,x\n")
         f.write("1,0021500001,5,10,Cy Dee,,,,,y\n")
         f.write("2,bad,5,11,Ed Fox,G,1:00,oops,0,z\n")
-    from tipoff.sources.files import read_raw_csv
     rows = {r["player_id"]: r for r in read_raw_csv(spark, path, "boxscores").collect()}
     assert rows[9]["game_id"] == 21500001 and rows[9]["pts"] == 12.0 and rows[9]["tov"] == 3.0
     assert rows[10]["min"] is None and rows[10]["pts"] is None
@@ -101,6 +104,42 @@ def test_raw_csv_export_reads_by_name(spark):
     assert rows[9]["fetched_at"] is None
 
 
+def test_exports_with_other_column_orders_and_odd_text_agree(spark, tmp_path):
+    # Made-up lines whose texts hold all that CSV treats specially.
+    names = ['  Zoë "Z", Jr. ', "line\nbreak", "carriage\r\nreturn\r", "NA", "back\\slash", '"', "null"]
+    header = ["", "GAME_ID", "TEAM_ID", "PLAYER_ID", "PLAYER_NAME", "PTS", "FETCHED_AT"]
+    for season, order in ((2015, range(7)), (2016, [0, 4, 6, 5, 3, 2, 1])):
+        with open(tmp_path / f"{season}-boxscores.csv", "w", newline="", encoding="utf-8") as f:
+            out = csv.writer(f, lineterminator="\n")
+            for i, row in enumerate([header, *([i, 7, 8, i, n, 0.1 + i, "2020-03-01T10:00:00.000001+02:00"]
+                                               for i, n in enumerate(names))]):
+                out.writerow([row[c] for c in order])
+    got = read_raw_csv(spark, str(tmp_path), "boxscores")
+    by_season = {s: sorted((r.player_id, r.player_name, r.pts, r.game_id, r.team_id, r.comment)
+                           for r in got.where(F.col("season") == s).collect()) for s in (2015, 2016)}
+    assert by_season[2015] == by_season[2016] == [(i, n, 0.1 + i, 7, 8, None) for i, n in enumerate(names)]
+    micros = got.select(F.unix_micros("fetched_at")).distinct().collect()
+    assert [r[0] for r in micros] == [int(dt.datetime(2020, 3, 1, 8, tzinfo=dt.timezone.utc).timestamp()) * 10**6 + 1]
+
+
+def test_export_types_and_file_order(spark, tmp_path):
+    (tmp_path / "2019-schedule.csv").write_text(
+        ",GAME_DATE,GAME_ID,TEAM_ID,TO\n0,2018-10-17,1,2,13\n1,not a date,1,3,\n1,2018-10-17,1,2,13\n")
+    got = read_raw_csv(spark, str(tmp_path / "*-schedule.csv"), "schedule")
+    assert sorted((r.team_id, r.game_date, r.tov, r.season) for r in got.collect() if r.game_date) == [
+        (2, dt.date(2018, 10, 17), 13, 2019)] * 2
+    assert got.count() == 3
+    (tmp_path / "ratings.csv").write_text(",player_name,season\n0,B,2015\n5,A,2014\n")
+    ratings = read_raw_csv(spark, str(tmp_path / "ratings.csv"), "ratings").orderBy("row_idx")
+    assert [(r.row_idx, r.player_name, r.season) for r in ratings.collect()] == [(0, "B", 2015), (5, "A", 2014)]
+
+
+def test_export_without_header_is_an_error(spark, tmp_path):
+    (tmp_path / "2015-boxscores.csv").write_text("0,1,2,3\n")
+    with pytest.raises(Exception, match="no header in"):
+        read_raw_csv(spark, str(tmp_path), "boxscores").collect()
+
+
 def test_split_read_and_season_union(spark):
     from tipoff.sources.files import read_split, union_seasons
     out = os.path.join(tempfile.mkdtemp(prefix="tipoff-split-"), "f")

@@ -62,6 +62,9 @@ def per48(total: Column, seconds: Column) -> Column:
         (F.coalesce(total, F.lit(0)) * F.lit(SECONDS_PER_48)) / seconds)
 
 
+SPLITS = ("train", "dev", "test")
+
+
 def season_split(season: str | Column = "season") -> Column:
     """2015-2018 train, 2019 dev, 2020 test, null otherwise."""
     c = F.col(season) if isinstance(season, str) else season

@@ -6,28 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tipoff.functions.columns import DEFENSE_STATS, OFFENSE_STATS
+from tipoff.functions.columns import DEFENSE_STATS, OFFENSE_STATS, SPLITS
 from tipoff.operators.features import OPP_RATINGS, OWN_RATINGS
 from tipoff.operators.lineups import SLOTS
-from tipoff.session import cut_lineage
 
 NON_INPUTS = ("game_id", "team_id", "season", "split", "team_pts")
+BASE_WIDTH = 1 + len(SLOTS) * (len(OFFENSE_STATS) + len(DEFENSE_STATS))
 TOKEN_NAMES = ("C1", "F1", "F2", "G1", "G2", "S1", "HOME")
 
 
 def input_columns(features: DataFrame) -> list[F.Column]:
-    """Every input value in ascending column-name order; a struct column
-    contributes its fields in declared order, home counts as 1.0 or 0.0."""
-    out = []
-    for name in sorted(c for c in features.columns if c not in NON_INPUTS):
+    """Every input value, in ascending order of the values' names.
+
+    A slot's struct gives one value per field, named ``role_field_slot``: the
+    field ``blk`` of ``other_c1`` is ``other_blk_c1``. ``home`` counts as 1.0 or 0.0.
+    """
+    values = {}
+    for name in (c for c in features.columns if c not in NON_INPUTS):
         dtype = features.schema[name].dataType
         if isinstance(dtype, StructType):
-            out += [F.col(f"{name}.{f}").cast("double") for f in dtype.fieldNames()]
+            role, slot = name.split("_")
+            values |= {f"{role}_{f}_{slot}": F.col(f"{name}.{f}").cast("double") for f in dtype.fieldNames()}
         elif name == "home":
-            out.append(F.when(F.col("home"), F.lit(1.0)).otherwise(F.lit(0.0)))
+            values[name] = F.when(F.col("home"), F.lit(1.0)).otherwise(F.lit(0.0))
         else:
-            out.append(F.col(name).cast("double"))
-    return out
+            values[name] = F.col(name).cast("double")
+    return [values[name] for name in sorted(values)]
 
 
 def assemble_vector(features: DataFrame) -> DataFrame:
@@ -35,64 +39,43 @@ def assemble_vector(features: DataFrame) -> DataFrame:
                            F.col("team_pts").cast("double").alias("y"))
 
 
-def vector_stats(rows: DataFrame, width: int, col: str = "x", by: str | None = "split") -> DataFrame:
-    """Per group, arrays of means and sample deviations of the ``width`` positions,
-    from one aggregate over the rows."""
-    keys = [by] if by else []
-    values = [F.get(F.col(col), F.lit(i)) for i in range(width)]
-    return rows.groupBy(*keys).agg(F.array(*[F.avg(v) for v in values]).alias("_mean"),
-                                   F.array(*[F.stddev_samp(v) for v in values]).alias("_sd"))
+def vector_stats(vectors: DataFrame, fit_on: str | None = None, width: int = BASE_WIDTH) -> DataFrame:
+    """Means and sample deviations of the first ``width`` positions of ``x``: a row per split.
 
-
-def _array_lit(values) -> F.Column:
-    return F.array(*[F.lit(None if v is None else float(v)).cast("double") for v in values])
+    ``fit_on`` names a split whose statistics all others get too, rows
+    without a split included. There are at most as many rows as splits.
+    """
+    values = [F.get(F.col("x"), F.lit(i)) for i in range(width)]
+    found = vectors.where(F.col("split").isNotNull() if fit_on is None else F.col("split") == fit_on).groupBy("split").agg(
+        F.array(*[F.avg(v) for v in values]).alias("_mean"), F.array(*[F.stddev_samp(v) for v in values]).alias("_sd"))
+    if fit_on is None:
+        return found
+    every = F.explode(F.array(*[F.lit(s) for s in (*SPLITS, None)]))
+    return found.select(every.alias("split"), "_mean", "_sd")
 
 
-def apply_standardization(rows: DataFrame, stats: list[tuple[str | None, list, list]]) -> DataFrame:
-    """Apply fitted (split, means, sds); a split of None applies to all rows.
+def apply_standardization(rows: DataFrame, stats: DataFrame) -> DataFrame:
+    """``x`` of every row as ``z``, by the statistics of the row's split; 0 where there are none.
 
-    Like a fitted scaler model, the statistics live on the Spark driver: they are
-    two numbers per input position and group, whatever the row count.
+    ``stats`` has one row per split, so it is broadcast whatever the number of rows.
     """
-    mean = sd = None
-    for split, means, sds in stats:
-        if split is None:
-            mean, sd = _array_lit(means), _array_lit(sds)
-            break
-        cond = F.col("split") == split
-        mean = F.when(cond, _array_lit(means)) if mean is None else mean.when(cond, _array_lit(means))
-        sd = F.when(cond, _array_lit(sds)) if sd is None else sd.when(cond, _array_lit(sds))
-    if mean is None:
-        return rows.select("game_id", "team_id", "split", F.transform("x", lambda v: F.lit(0.0)).alias("z"), "y")
-    with_stats = rows.withColumn("_mean", mean).withColumn("_sd", sd)
+    stats = F.broadcast(stats.withColumnRenamed("split", "_split"))
+    joined = rows.join(stats, F.col("split").eqNullSafe(F.col("_split")), "left")
     z = F.transform("x", lambda v, i: F.when(
         F.coalesce(F.get(F.col("_sd"), i), F.lit(0.0)) == 0, F.lit(0.0))
         .otherwise((v - F.get(F.col("_mean"), i)) / F.get(F.col("_sd"), i)))
-    return with_stats.select("game_id", "team_id", "split", z.alias("z"), "y")
-
-
-def fit_standardization(vectors: DataFrame, fit_on: str | None = None) -> list[tuple[str | None, list, list]]:
-    """Fitted statistics: per split (``fit_on=None``) or from one split for all."""
-    first = vectors.select(F.size("x")).first()
-    width = first[0] if first else 0
-    if fit_on is None:
-        got = vector_stats(vectors.where(F.col("split").isNotNull()), width, "x", "split").collect()
-        return [(r["split"], r["_mean"], r["_sd"]) for r in got]
-    got = vector_stats(vectors.where(F.col("split") == fit_on), width, "x", None).collect()
-    return [(None, r["_mean"], r["_sd"]) for r in got]
+    return joined.select(*[z.alias("z") if c == "x" else F.col(c) for c in rows.columns])
 
 
-def standardize(vectors: DataFrame, fit_on: str | None = None) -> DataFrame:
+def standardize(vectors: DataFrame, fit_on: str | None = None, width: int = BASE_WIDTH) -> DataFrame:
     """z = (x - mean) / sample sd per position; 0 when sd is 0 or undefined.
 
     ``fit_on=None`` fits each split on itself; ``fit_on='train'`` fits once on
     the training split and applies it to all rows, which keeps later seasons'
-    statistics out of the inputs. The vectors are materialized once (a
-    checkpoint in the session's checkpoint folder), so fitting and applying
-    do not each recompute the feature plan.
+    statistics out of the inputs. Everything is one lazy plan, in which the
+    statistics and the rows share the shuffle that built the features.
     """
-    vectors = cut_lineage(vectors)
-    return apply_standardization(vectors, fit_standardization(vectors, fit_on))
+    return apply_standardization(vectors, vector_stats(vectors, fit_on, width))
 
 
 def token_width() -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.operators import games, ratings, stats
 from tipoff.operators.lineups import extract_lineups, rank_lineup_slots
+from tipoff.session import cut_lineage
 from tipoff.sources.tables import Tables
 
 
@@ -21,6 +22,7 @@ class League:
         self.spark = spark
         self.root = root
         self.raw = Tables(spark, root, fetched_before)
+        self._stored: DataFrame | None = None
 
     def team_games(self, named: bool = False) -> DataFrame:
         """Latest fetch per (game_id, team_id); ``named`` maps schedule aliases."""
@@ -33,7 +35,12 @@ class League:
 
     def played(self) -> DataFrame:
         """Current, dated lines of players who played."""
-        return stats.played_lines(self.raw.boxscores, self.team_games())
+        return self._stored or stats.played_lines(self.raw.boxscores, self.team_games())
+
+    def store_played(self) -> League:
+        """Work out the played lines once, for jobs that need them for form, names and ratings."""
+        self._stored = self._stored or cut_lineage(self.played())
+        return self
 
     def form(self) -> DataFrame:
         """Played lines with night-before season form (prior seconds, per-48 rates)."""
