@@ -74,10 +74,11 @@ def test_feature_vector_is_the_columns_in_name_order(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     feats = features.build_matchup_features(spark, root).orderBy("game_id", "team_id").first()
     vec = features.assemble_feature_vector(spark, root).orderBy("game_id", "team_id").first()
-    expect = []
-    for name in sorted(c for c in feats.asDict() if c not in ("game_id", "team_id", "season", "split", "team_pts")):
-        v = feats[name]
-        expect += [1.0 if v else 0.0] if name == "home" else list(v.asDict().values())
+    slots = ("c1", "f1", "f2", "g1", "g2", "s1")
+    expect = [1.0 if feats.home else 0.0]
+    for role, stats in (("other", "blk dreb stl tov"), ("this", "ast fg3a fg3m fga fgm fta ftm oreb pts")):
+        expect += [feats[f"{role}_{slot}"][stat] for stat in stats.split() for slot in slots]
+    assert len(expect) == 79
     assert vec["x"] == pytest.approx(expect) and vec["y"] == feats["team_pts"]
 
 

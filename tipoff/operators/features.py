@@ -26,13 +26,14 @@ def matchup_features(tg: DataFrame, slots: DataFrame,
                      opp_fields: Sequence[str] = DEFENSE_STATS,
                      own_ratings: Sequence[str] = (),
                      opp_ratings: Sequence[str] = (),
-                     cutoff: int = 3) -> DataFrame:
+                     cutoff: int = 3, upcoming: bool = False) -> DataFrame:
     """Two rows per qualifying game with ``this_{slot}`` and ``other_{slot}`` structs.
 
     A game qualifies when it has exactly two team games on one date, both teams
     are past ``cutoff`` earlier games, and both lineups fill the six slots.
     ``slots`` holds one row per lineup player with its slot, per-48 rates
-    (``{stat}_per48``) and, for rated presets, rating columns.
+    (``{stat}_per48``) and, for rated presets, rating columns. Games without
+    points are left out unless ``upcoming`` asks for them.
     """
     fields = [(s, f"{s}_per48") for s in dict.fromkeys([*own_fields, *opp_fields])]
     fields += [(r, r) for r in dict.fromkeys([*own_ratings, *opp_ratings])]
@@ -59,4 +60,4 @@ def matchup_features(tg: DataFrame, slots: DataFrame,
     for s in SLOTS:
         slot = s.lower()
         cols.append(F.struct(*[F.col(f"opp.{slot}.{f}").alias(f) for f in opp_names]).alias(f"other_{slot}"))
-    return pairs.where(F.col("own.pts").isNotNull()).select(*cols)
+    return pairs.where(F.col("own.pts").isNotNull() | F.lit(upcoming)).select(*cols)

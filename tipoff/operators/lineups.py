@@ -40,6 +40,25 @@ def rank_lineup_slots(lineup: DataFrame) -> DataFrame:
     return lineup.withColumn("slot", F.concat(F.col("position"), F.row_number().over(w).cast("string")))
 
 
+def expected_lineups(tg: DataFrame, form: DataFrame) -> DataFrame:
+    """Each team game's expected players: the lineup of the team's latest earlier game of the season.
+
+    That is the greatest (game_date, game_id) with played lines before the
+    game's own date; teams without one have no rows. ``lineup_game_id`` says
+    which game it is. Positions and the substitute are those of that game.
+    """
+    lineups = extract_lineups(form).select("game_id", "team_id", "player_id", "position", "_is_sub")
+    dates = tg.select("season", "game_id", "team_id", "league_id", "game_date")
+    known = dates.join(lineups.select("game_id", "team_id").distinct().withColumn("_known", F.lit(True)),
+                       ["game_id", "team_id"], "left")
+    earlier = (Window.partitionBy("season", "team_id").orderBy(F.unix_date("game_date"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    latest = known.select(
+        *dates.columns,
+        F.max(F.when(F.col("_known"), F.struct("game_date", "game_id"))).over(earlier)["game_id"].alias("lineup_game_id"))
+    return latest.join(lineups.withColumnRenamed("game_id", "lineup_game_id"), ["lineup_game_id", "team_id"])
+
+
 def pivot_lineup(slots: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per team game whose lineup fills exactly the six slots.
 

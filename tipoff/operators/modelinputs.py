@@ -98,3 +98,12 @@ def slot_tokens(rated: DataFrame) -> DataFrame:
     tokens.append(F.array_repeat(home, k))
     return rated.select("game_id", "team_id", "split", F.array(*tokens).alias("tokens"),
                         F.col("team_pts").cast("double").alias("y"))
+
+
+def token_inputs() -> dict[tuple[str, str], list[int]]:
+    """The positions of each input, by role and statistic, in a row's seven tokens laid end to end."""
+    names = ([("this", f) for f in OFFENSE_STATS] + [("other", f) for f in DEFENSE_STATS]
+             + [("this", f) for f in OWN_RATINGS] + [("other", f) for f in OPP_RATINGS])
+    width = token_width()
+    found = {name: [slot * width + place for slot in range(len(SLOTS))] for place, name in enumerate(names)}
+    return found | {("home", "home"): [len(SLOTS) * width + place for place in range(width)]}

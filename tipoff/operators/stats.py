@@ -82,6 +82,18 @@ def with_prior_form(played: DataFrame) -> DataFrame:
     return sums.select(*[c for c in sums.columns if not c.startswith("_prior_")], *rates)
 
 
+def form_before(played: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of ``asked`` (season, player_id, game_date and any others) with the player's form
+    from strictly earlier dates of the season.
+
+    The asked dates join the player's lines as lines without any playing time,
+    which change no sum, so that one window answers for all dates.
+    """
+    lines = played.select("season", "player_id", "game_date", "seconds", *RATE_STATS, F.lit(False).alias("_asked"))
+    both = lines.unionByName(asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+    return with_prior_form(both).where("_asked").select(*asked.columns, "prior_seconds", *RATE_COLUMNS)
+
+
 RATE_COLUMNS = [f"{s}_per48" for s in RATE_STATS]
 
 
