@@ -54,25 +54,44 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+def ranges(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of true values."""
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    return edges[::2], edges[1::2]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte ranges ``[start, end)`` of ``data``; equal bytes have equal hashes."""
-    inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data * _powers(BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(inverse, len(data) + 1)[starts])
+def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts as one array of bytes, a line feed after each, and the place behind each text's line feed."""
+    return (np.frombuffer(b"\n".join([*texts, b""]), np.uint8),
+            np.cumsum([len(text) + 1 for text in texts], dtype=np.int64))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """64-bit hashes of the byte ranges ``[start, end)`` of ``data``; equal bytes have equal hashes.
+
+    Each eight bytes are scrambled on their own, by their place in the range,
+    before they are added up. Hashes with two seeds are independent.
+    """
+    eights = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    masks = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+    sizes, key = ends - starts, np.uint64((2 * seed + 1) * int(BASE) % (1 << 64))
+    found = mix((eights[starts] & masks[np.minimum(sizes, 8)]) + key)
+    long = np.flatnonzero(sizes > 8)
+    if len(long):
+        more = (sizes[long] - 1) // 8
+        first = np.cumsum(more) - more
+        place = np.arange(more.sum()) - np.repeat(first, more) + 1
+        at = np.repeat(starts[long], more) + 8 * place
+        left = np.repeat(ends[long], more) - at
+        parts = mix((eights[at] & masks[np.minimum(left, 8)]) + key * (place + 1).astype(np.uint64))
+        found[long] += np.add.reduceat(parts, first)
+    return mix(found ^ sizes.astype(np.uint64) * key)
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of ``texts`` in order, and each text's word count."""
     data = np.frombuffer(b" ".join([*texts, b""]).translate(WORD_BYTES), np.uint8)
-    edges = np.flatnonzero(np.diff(data != 32, prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
+    starts, ends = ranges(data != 32)
     borders = np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)
     counts = np.diff(np.searchsorted(starts, borders), prepend=0)
     return span_hashes(data, starts, ends), counts

@@ -4,7 +4,7 @@ Subword encoders first cut a text into words, so a text can be cut at some of
 the same places, each different piece encoded once by the tokenizers library,
 and the ids put together from the pieces. Corpora repeat their words, which
 makes this several times faster than encoding every text from scratch, with
-the same ids. Pieces are told apart by 64-bit hashes.
+the same ids. Pieces are told apart by 128 bits of hashes.
 """
 
 from __future__ import annotations
@@ -90,6 +90,7 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.hashes = np.zeros(CACHE_SLOTS, np.uint64)
+        self.checks = np.zeros(CACHE_SLOTS, np.uint64)
         self.codes = np.zeros(CACHE_SLOTS, np.int64)
         self.ids = np.zeros(1 << 20, np.uint32)
         self.starts = np.zeros(1 << 18, np.int64)
@@ -117,18 +118,23 @@ class PieceEncoder:
         starts, ends = cuts[:-1], cuts[1:]
         real = data[starts] != 255
         starts, ends = starts[real], ends[real]
-        hashes = span_hashes(data, starts, ends)
+        hashes, checks = span_hashes(data, starts, ends), span_hashes(data, starts, ends, seed=1)
         slots = (hashes % np.uint64(CACHE_SLOTS)).astype(np.int64)
         codes = self.codes[slots]
-        missing = np.flatnonzero(self.hashes[slots] != hashes)
+        missing = np.flatnonzero((self.hashes[slots] != hashes) | (self.checks[slots] != checks))
         if len(missing):
             new, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            if (checks[missing] != checks[missing[first]][which]).any():  # the same first half for different pieces
+                both = np.column_stack([hashes[missing], checks[missing]])
+                new, first, which = np.unique(both, axis=0, return_index=True, return_inverse=True)
+                new = new[:, 0]
             numbers = self.known + np.arange(len(new))
             self._learn([raw[a:b] for a, b in zip(starts[missing[first]].tolist(), ends[missing[first]].tolist())])
             codes[missing] = numbers[which]
             slots = slots[missing[first]]
             self.codes[slots] = numbers
-            self.hashes[slots] = new[self.codes[slots] - numbers[0]]  # the same one where two share a place
+            last = self.codes[slots] - numbers[0]  # the same one where two share a place
+            self.hashes[slots], self.checks[slots] = new[last], checks[missing[first]][last]
         begins = self.starts[codes]
         lengths = self.starts[codes + 1] - begins
         totals = np.concatenate([[0], np.cumsum(lengths)])
