@@ -194,7 +194,9 @@ def near_words(words: DataFrame) -> DataFrame:
     dealt = words.select("word", "n").mapInArrow(deal, "list string, word string, n long")
     pairs = (dealt.groupBy(F.pmod(F.xxhash64("list"), F.lit(tasks)).alias("task"))
              .applyInArrow(lambda lists: compare(lists), "word string, n long, other string, other_n long").distinct())
-    return pairs.unionAll(pairs.select("other", "other_n", "word", "n"))
+    both = F.explode(F.array(F.struct("word", "n", "other", "other_n"), F.struct(
+        F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))))
+    return pairs.select(both.alias("pair")).select("pair.*")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
