@@ -21,12 +21,11 @@ from tipoff.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 RECORD = "record_type string, record_id string, refers_to string, headers map<string,string>, block binary"
-HIDDEN = re.compile(r"(?is)<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)")
-TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title\s*>")
-LINK = re.compile(r"""(?i)<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
-NEW_LINE = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|header|footer|nav|blockquote|pre|"
-                      r"title|head|body|hr|dt|dd|form|main|aside)\b[^>]*>")
-TAG = re.compile(r"</?[A-Za-z!?][^>]*>")
+TAG_START = re.compile(r"<(?:!--|(/?)([A-Za-z!?][^\s/>]*))")
+HREF = re.compile(r"""(?i)(?<![\w-])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""")
+HIDDEN = {name: re.compile(rf"(?i)</{name}\s*>") for name in ("script", "style", "template", "noscript")}
+BLOCKS = frozenset("p div br li ul ol tr table h1 h2 h3 h4 h5 h6 article section header footer nav blockquote pre title "
+                   "head body hr dt dd form main aside".split())
 BLANKS = re.compile(r"[^\S\n]+")
 CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\r\n]*\r\n")
 PIECE = 1 << 16
@@ -115,24 +114,59 @@ def decoded(body: bytes, content_type: str) -> str:
         return body.decode("utf-8", "replace")
 
 
-def plain_text(page: str) -> str:
-    """The visible text of an HTML page, a line for each block."""
-    text = TAG.sub("", NEW_LINE.sub("\n", HIDDEN.sub(" ", page)))
-    lines = (line.strip() for line in BLANKS.sub(" ", html.unescape(text)).split("\n"))
-    return "\n".join(line for line in lines if line)
+def tags(page: str) -> Iterator[tuple[str, str | None, str]]:
+    """The page in one pass: the text before each tag, the tag's name, and what else the tag says.
 
-
-def page_facts(page: str, base: str) -> dict:
-    """Title and links of an HTML page; links are complete and in order, each once."""
-    visible = HIDDEN.sub(" ", page)
-    title = TITLE.search(visible)
-    links = []
-    for found in LINK.finditer(visible):
-        try:
-            links.append(urljoin(base, html.unescape(next(filter(None, found.groups()), ""))))
-        except ValueError:  # not an address
-            continue
-    return {"title": html.unescape(TAG.sub("", title[1])).strip() if title else None, "links": list(dict.fromkeys(links))}
+    Names are in small letters, with a slash in closing tags; the name is None
+    behind the last tag. Comments, scripts and the like count as one tag ``hidden``;
+    one that is never closed reaches to the end. A tag that never ends is text.
+    """
+    at = 0
+    while found := TAG_START.search(page, at):
+        text, name = page[at:found.start()], (found[2] or "").lower()
+        end = page.find(">", found.end()) if found[2] else page.find("-->", found.end())
+        if end < 0:
+            yield (page[at:], None, "") if found[2] else (text, "hidden", "")
+            return
+        if not found[2]:
+            at = end + 3
+            yield text, "hidden", ""
+        elif name in HIDDEN and not found[1]:
+            closed = HIDDEN[name].search(page, end)
+            at = closed.end() if closed else len(page)
+            yield text, "hidden", ""
+        else:
+            at = end + 1
+            yield text, found[1] + name, page[found.end():end]
+    yield page[at:], None, ""
+
+
+def read_page(page: str, base: str) -> tuple[str, str | None, list[str]]:
+    """The visible text of an HTML page, a line for each block, its title, and its links.
+
+    Links are complete and in order, each once.
+    """
+    parts: list[str] = []
+    links: dict[str, None] = {}
+    title, heading = None, None
+    for text, name, rest in tags(page):
+        parts.append(text)
+        if heading is not None:
+            heading.append(text)
+        if name is None:
+            break
+        parts.append(" " if name == "hidden" else "\n" if name.removeprefix("/") in BLOCKS else "")
+        if name == "title" and title is None:
+            heading = heading or []
+        elif name == "/title" and heading is not None:
+            title, heading = html.unescape("".join(heading)).strip(), None
+        elif name == "a" and (found := HREF.search(rest)):
+            try:
+                links[urljoin(base, html.unescape(next(filter(None, found.groups()), "")))] = None
+            except ValueError:  # not an address
+                continue
+    lines = (line.strip() for line in BLANKS.sub(" ", html.unescape("".join(parts))).split("\n"))
+    return "\n".join(line for line in lines if line), title, list(links)
 
 
 def derive(source: str, uri: str | None, date: str | None, message: bytes) -> list[tuple]:
@@ -141,15 +175,17 @@ def derive(source: str, uri: str | None, date: str | None, message: bytes) -> li
     kind = next((value for name, value in headers if name.lower() == "content-type"), "")
     page = decoded(content_of(body, headers), kind)
     is_page = "html" in kind.lower() or not kind
-    text = (plain_text(page) if is_page else page if kind.lower().startswith("text/") else "").encode()
+    text, title, links = read_page(page, uri or "") if is_page else (
+        page if kind.lower().startswith("text/") else "", None, [])
+    text = text.encode("utf-8", "replace")
     facts = {"status": status, "headers": headers, "source-payload-digest": digest(body),
-             "source-length": len(body), **(page_facts(page, uri or "") if is_page else {"title": None, "links": []})}
+             "source-length": len(body), "title": title, "links": links}
     blocks = {"metadata": ("application/json", json.dumps(facts, ensure_ascii=False).encode("utf-8", "replace")),
               "conversion": ("text/plain; charset=utf-8", text)}
     ids = {name: record_id(source, name) for name in blocks}
     rows = []
     for name, (content_type, block) in blocks.items():
-        other = ids["conversion" if name == "metadata" else "metadata"]
+        other = ids["conversion"] if name == "metadata" else None  # not allowed on conversions
         fields = {"WARC-Type": name, "WARC-Record-ID": ids[name], "WARC-Refers-To": source,
                   "WARC-Concurrent-To": other, "WARC-Target-URI": uri, "WARC-Date": date,
                   "WARC-Block-Digest": digest(block), "WARC-Source-Payload-Digest": digest(body),
@@ -174,7 +210,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     ``responses`` has ``record_id string``, ``target_uri string``, ``date string``
     and ``message binary`` (the HTTP response with its head). Both records
-    refer to the response and to each other and carry its address, date and
+    refer to the response, the first also to the second, and carry its address, date and
     payload digest. The metadata block holds the status line, all source
     headers, and a page's title and links. Chunks, gzip and deflate are undone
     before a body is read; digest and length are those of the stored payload.
