@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +17,31 @@ from tipoff.session import cut_lineage, ship_with_tasks, table_path
 ship_with_tasks(__name__)
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2_000
-MIN_DOCUMENTS = 5
-MIN_ASSOCIATION = 25.0  # chi-squared with one degree of freedom
+KNOWN_TEXTS = 50_000
 STEMS = (4, 5, 6, 7)  # bytes
 BLOCK = 32
 NEIGHBOURS = 15
+PRIOR_WEIGHT = 1.0  # of the overall rate, beside neighbours with a cosine of up to 1 each
 EVIDENCE = 3
 FIRST_BLOCKS = 16
 
 
+@dataclass(frozen=True)
+class TermChoice:
+    """Which words and stems of the labelled texts are compared.
+
+    Those that at least ``min_documents`` labelled texts hold and that tell the labels
+    apart with a chi-squared (one degree of freedom) of ``min_association``; the
+    surest ``most`` of them, or all if it is None.
+    """
+    most: int | None = 2_000
+    min_documents: int = 5
+    min_association: float = 25.0
+
+
+EVERY_TERM = TermChoice(None, 1, 0.0)
+
+
 def terms_of(said: set[bytes]) -> set[bytes]:
     """Words, and stems of longer words written as ``stem*``."""
     return said.union(*({word[:n] + b"*" for word in said if len(word) > n} for n in STEMS))
@@ -74,14 +90,15 @@ class ExampleIndex:
         self.ids = np.array([e[0] for e in held], np.int64)
         self.labels = np.array([e[1] for e in held], np.int64)
         self.borders = np.arange(0, len(held) + BLOCK, BLOCK)
-        self.most = np.zeros((len(idf), len(self.borders)), np.float64)
         lists: list[list[tuple[int, float]]] = [[] for _ in idf]
         for place, (_, _, counts) in enumerate(held):
             for term, weight in zip(*self.weigh(counts)):
                 lists[term].append((place, weight))
-                self.most[term, place // BLOCK] = max(self.most[term, place // BLOCK], weight)
         self.places = [np.array([place for place, _ in rows], np.int64) for rows in lists]
         self.weights = [np.array([weight for _, weight in rows]) for rows in lists]
+        blocks = [np.unique(places // BLOCK, return_index=True) for places in self.places]
+        self.most = [(found, np.maximum.reduceat(weights, first) if len(found) else weights)
+                     for (found, first), weights in zip(blocks, self.weights)]
         self.known: dict[tuple, tuple] = {}
 
     def weigh(self, counts: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +109,10 @@ class ExampleIndex:
     def nearest(self, counts: list[tuple[int, int]], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` most similar examples, ties to smaller ids."""
         terms, weights = self.weigh(counts)
-        bounds = weights @ self.most[terms] + 1e-9
+        bounds = np.full(len(self.borders), 1e-9)
+        for term, weight in zip(terms, weights):
+            found, most = self.most[term]
+            bounds[found] += weight * most
         first = np.zeros(len(bounds), bool)
         first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
         places, cosines = self._compare(terms, weights, first)
@@ -117,8 +137,10 @@ class ExampleIndex:
             return self.blank_score, []
         key = tuple(counts)
         if key not in self.known:
+            if len(self.known) >= KNOWN_TEXTS:
+                self.known.clear()
             places, cosines = self.nearest(counts)
-            vote = (cosines @ self.labels[places] + self.prior) / (cosines.sum() + 1)
+            vote = (cosines @ self.labels[places] + PRIOR_WEIGHT * self.prior) / (cosines.sum() + PRIOR_WEIGHT)
             self.known[key] = float(vote), [
                 {"doc_id": int(self.ids[p]), "cosine": float(c), "label": int(self.labels[p])}
                 for p, c in zip(places[:EVIDENCE], cosines)]
@@ -140,40 +162,42 @@ def _associations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
          pa.array([marked[term] for term in total], pa.int64())], ["term", "n", "marked"])
 
 
-def _telling_terms(examples: DataFrame) -> list[bytes]:
-    """Terms that speak for or against label 1, surest first, ``MAX_TERMS`` at most."""
+def _telling_terms(examples: DataFrame, choice: TermChoice) -> list[bytes]:
+    """Terms that speak for or against label 1, surest first."""
     size = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("marked")).first()
     counts = examples.mapInArrow(_associations, "term binary, n long, marked long").groupBy("term").agg(
-        F.sum("n").alias("n"), F.sum("marked").alias("marked")).where(F.col("n") >= MIN_DOCUMENTS)
+        F.sum("n").alias("n"), F.sum("marked").alias("marked")).where(F.col("n") >= choice.min_documents)
     n, marked, all_, all_marked = F.col("n") * 1.0, F.col("marked"), float(size["n"]), float(size["marked"])
     spread = n * all_marked * (all_ - n) * (all_ - all_marked)
     strength = F.when(spread > 0, all_ * (all_ * marked - n * all_marked) ** 2 / spread).otherwise(0.0)
-    rows = (counts.select("term", strength.alias("strength")).where(F.col("strength") >= MIN_ASSOCIATION)
-            .orderBy(F.desc("strength"), "term").limit(MAX_TERMS).collect())
+    found = (counts.select("term", strength.alias("strength")).where(F.col("strength") >= choice.min_association)
+             .orderBy(F.desc("strength"), "term"))
+    rows = (found.limit(choice.most) if choice.most is not None else found).collect()
     return [bytes(row["term"]) for row in rows]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   max_examples: int = MAX_EXAMPLES) -> DataFrame:
+                   max_examples: int = MAX_EXAMPLES, choice: TermChoice = TermChoice()) -> DataFrame:
     """Score every document by the labels of its nearest labelled examples.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1). At most ``max_examples``
     of its rows, chosen by a hash of the id, serve as examples; terms that tell
-    the labels apart are chosen from them, and a text's number of words counts as
-    one more term. How many documents hold each term is counted over all documents. The score is the average label of the
-    ``NEIGHBOURS`` most similar examples weighted by cosine, drawn towards the
+    the labels apart are chosen from them by ``choice`` (``EVERY_TERM`` leaves none out), and a text's
+    number of words counts as one more term. How many documents hold each term is
+    counted over all documents. The score is the average label of the ``NEIGHBOURS`` most similar examples weighted by cosine, drawn towards the
     overall rate when they are few or far.
 
     Returns ``doc_id``, ``score`` (0 to 1) and ``evidence`` (the most similar examples) for
     every row. Texts with none of the terms, null and empty ones among them,
-    score the rate of label 1 among such examples.
+    score the rate of label 1 among such examples. Repeated rows each get
+    their own result.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     chosen = (labels.where("doc_id is not null and label is not null")
               .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("label").cast("long").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     chosen = cut_lineage(chosen)  # two numbers for each of max_examples rows: small enough to broadcast
-    terms = _telling_terms(docs.join(F.broadcast(chosen), "doc_id"))
+    terms = _telling_terms(docs.join(F.broadcast(chosen), "doc_id"), choice)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(terms)
