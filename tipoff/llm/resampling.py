@@ -85,7 +85,10 @@ class Features:
 
 
 def frequent_runs(texts: DataFrame, width: int) -> tuple[list[bytes], list[tuple[bytes, bytes]]]:
-    """The ``HEAD_WORDS`` most frequent words of all texts and, for runs of two, the ``HEAD_PAIRS`` most frequent pairs."""
+    """Words of all texts that make up more than one in ``HEAD_WORDS`` of them and, for runs of two, pairs likewise.
+
+    So there are fewer than ``HEAD_WORDS`` words and ``HEAD_PAIRS`` pairs, however many texts there are.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,12 +104,13 @@ def frequent_runs(texts: DataFrame, width: int) -> tuple[list[bytes], list[tuple
                     both = both.group_by(["word", "other"]).aggregate([([], "count_all")])
                     yield from both.rename_columns(["word", "other", "n"]).to_batches()
 
-    counts = texts.mapInArrow(count, FIRST_ROWS).groupBy("word", "other").agg(F.sum("n").alias("n"))
-    counts = counts if width == 1 else cut_lineage(counts)
-    order = [F.desc("n"), "word", "other"]
-    words = counts.where("other is null").orderBy(*order).limit(HEAD_WORDS).collect()
-    pairs = counts.where("other is not null").orderBy(*order).limit(HEAD_PAIRS).collect() if width == 2 else []
-    return [bytes(r.word) for r in words], [(bytes(r.word), bytes(r.other)) for r in pairs]
+    counts = cut_lineage(texts.mapInArrow(count, FIRST_ROWS).groupBy("word", "other").agg(F.sum("n").alias("n")))
+    single = F.col("other").isNull()
+    n_words, n_pairs = counts.agg(F.sum(F.when(single, F.col("n"))), F.sum(F.when(~single, F.col("n")))).first()
+    head = counts.where(F.when(single, F.col("n") * HEAD_WORDS > (n_words or 0)).otherwise(
+        F.col("n") * HEAD_PAIRS > (n_pairs or 0))).collect()
+    return ([bytes(r.word) for r in head if r.other is None],
+            [(bytes(r.word), bytes(r.other)) for r in head if r.other is not None])
 
 
 def bucket_totals(texts: DataFrame, features: Features) -> np.ndarray:

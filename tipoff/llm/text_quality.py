@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tipoff.llm.text import BASE, WORD_BYTES, chunks, joined, mix, ranges, span_hashes, utf8
-from tipoff.session import ship_with_tasks, table_path
+from tipoff.session import cut_lineage, ship_with_tasks, table_path
 
 ship_with_tasks(__name__)
 
@@ -34,7 +34,8 @@ class Limits:
 
     Texts shorter than ``min_words`` fail. A short text strays from any mix by
     chance, by an amount that falls with the root of its length, so a text of n
-    words may have a distance of ``distance + chance / sqrt(n)``.
+    words may have a distance of ``distance + chance / sqrt(n)``. Common words are the
+    ``common_words`` most frequent ones of those that are at least one word in ``rarest_common``.
     """
     min_words: int = 20
     repeated_percent: int = 30
@@ -43,6 +44,7 @@ class Limits:
     word_distance: float = 0.03
     word_chance: float = 4.4
     common_words: int = 64
+    rarest_common: int = 5_000
     languages: int = 200
 
 
@@ -140,14 +142,13 @@ def language_references(docs: DataFrame, limits: Limits) -> References:
     ``languages`` with most words, and ``common_words`` words for each.
     """
     found = docs.mapInArrow(lambda batches: _language_counts(batches, limits), "lang string, word boolean, key long, n long")
-    found = found.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
-    by_count = Window.partitionBy("lang", "word").orderBy(F.expr("word and key = 0"), F.desc("n"), "key")
-    total = F.sum("n").over(Window.partitionBy("lang", "word"))
-    top = (found.select("*", F.row_number().over(by_count).alias("rank"), total.alias("total"))
-           .where(F.col("rank") <= limits.common_words).where("not word or key <> 0"))
-    sizes = top.where("word").groupBy("lang").agg(F.max("total").alias("size"))
-    chosen = sizes.orderBy(F.desc("size"), "lang").limit(limits.languages).select("lang")
-    rows = top.join(chosen, "lang").collect()
+    found = cut_lineage(found.groupBy("lang", "word", "key").agg(F.sum("n").alias("n")))
+    totals = found.groupBy("lang", "word").agg(F.sum("n").alias("total"))
+    largest = totals.where("word").orderBy(F.desc("total"), "lang").limit(limits.languages).select("lang")
+    by_count = Window.partitionBy("lang", "word").orderBy(F.desc("n"), "key")
+    rows = (found.join(totals.join(largest, "lang"), ["lang", "word"])
+            .where(F.expr("not word or key <> 0") & (F.col("n") * limits.rarest_common >= F.col("total")))
+            .withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= limits.common_words).collect())
     languages = sorted({r.lang for r in rows})
     characters, words, shares = [], [], []
     for name in languages:
