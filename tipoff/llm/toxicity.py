@@ -211,12 +211,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     for row in counted.select(F.explode("counts.term").alias("term")).groupBy("term").count().collect():
         held[row["term"]] = row["count"]  # one row a term
     idf = np.log((1 + counted.count()) / (1 + held)) + 1
-    examples = [(row["doc_id"], row["label"], [tuple(c) for c in row["counts"]])
-                for row in counted.join(F.broadcast(chosen), "doc_id").collect()]  # max_examples rows at most
+    examples = counted.join(F.broadcast(chosen), "doc_id").select(
+        "doc_id", "label", "counts.term", "counts.n").toArrow()  # max_examples rows at most, and no Python object for each count
     shared = docs.sparkSession.sparkContext.broadcast((examples, idf))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ExampleIndex(*shared.value)
+        table, idf = shared.value
+        index = ExampleIndex([(i, label, list(zip(terms, counts))) for part in table.to_batches() for i, label, terms, counts
+                              in zip(*(column.to_pylist() for column in part.columns))], idf)
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("label", pa.int64())]))
         for batch in batches:
             found = [index.score([(c["term"], c["n"]) for c in counts]) for counts in batch["counts"].to_pylist()]
