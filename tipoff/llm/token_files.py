@@ -187,8 +187,15 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def work_folder(spark: SparkSession) -> str:
-    """A new folder under the session's shared checkpoint folder, or on this machine if it names none."""
-    shared = checkpoint_dir(spark) or tempfile.mkdtemp(prefix="tipoff-")
+    """A new folder under the session's shared checkpoint folder.
+
+    A session that names none gets a temporary folder if it runs on one machine, and is refused on a cluster.
+    """
+    shared = checkpoint_dir(spark)
+    one_machine = spark.sparkContext.master.partition("[")[0] == "local"
+    if not shared and not one_machine:
+        raise ValueError("token files need a shared folder: set spark.checkpoint.dir on the session")
+    shared = shared or tempfile.mkdtemp(prefix="tipoff-")
     store, root = fs.FileSystem.from_uri(shared)
     name = f"tokens-{uuid.uuid4().hex}"
     store.create_dir(f"{root}/{name}")
