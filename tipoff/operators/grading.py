@@ -197,3 +197,59 @@ def moneyline_returns(pairs: DataFrame) -> DataFrame:
         F.count_if(F.col("ml").isNotNull() & (F.col("lead") < 0)).alias("lost"),
         F.coalesce(F.sum(F.when(F.col("ml").isNotNull(), profit)), F.lit(0.0)).alias("profit"))
     return graded.withColumn("roi", F.when(F.col("bets") > 0, F.col("profit") / F.col("bets")).otherwise(F.lit(0.0)))
+
+
+def line_comparison(pairs: DataFrame) -> DataFrame:
+    """Mean error of each model beside that of the betting line, over the same games.
+
+    ``lead`` is how much closer the model comes on average and ``lead_se`` its
+    standard error over games, null for a single game.
+    """
+    errors = market_rows(pairs).select(
+        "model", "season", "market", "line",
+        F.abs(F.col("predicted") - F.col("actual")).alias("model_error"),
+        F.abs(F.col("line_value") - F.col("actual")).alias("line_error"))
+    lead = F.col("line_error") - F.col("model_error")
+    return errors.groupBy("model", "season", "market", "line").agg(
+        F.count("*").alias("games"), F.avg("model_error").alias("model_l1"), F.avg("line_error").alias("line_l1"),
+        F.count_if(lead > 0).alias("closer"), F.avg(lead).alias("lead"),
+        (F.stddev_samp(lead) / F.sqrt(F.count("*"))).alias("lead_se"))
+
+
+def bet_sheet(forecasts: DataFrame, clean: DataFrame, season: int, buffer: float) -> DataFrame:
+    """Bets on the opening lines of a season, from forecasts issued before the day of the game (UTC).
+
+    ``clean`` is the output of ``clean_odds``. Only its opening lines are read,
+    never points or closing lines. A model whose latest forecast in time is
+    null for either team makes no bet on that game.
+    """
+    team = F.struct("team_id", "ou_open", "spread_open")
+    low, high = F.col("low"), F.col("high")
+    games = (clean.where(F.col("season") == season).groupBy("game_id")
+             .agg(F.count("*").alias("teams"), F.min("game_date").alias("game_date"),
+                  F.max("game_date").alias("last_date"), F.count("ou_open").alias("totals"),
+                  F.count("spread_open").alias("spreads"), F.min_by(team, "team_id").alias("low"),
+                  F.max_by(team, "team_id").alias("high"))
+             .where("teams = 2 AND totals = 2 AND spreads = 2 AND game_date = last_date")
+             .select("game_id", "game_date", low["team_id"].alias("low_id"), high["team_id"].alias("high_id"),
+                     low["ou_open"].alias("total_line"),
+                     ((high["spread_open"] - low["spread_open"]) / -2).alias("spread_line")))
+    in_time = F.unix_micros("issued_at") < F.unix_date("game_date").cast("long") * 86_400_000_000
+    issued = F.struct("issued_at", "forecast_id", "predicted_pts")
+    predicted = (forecasts.join(games, "game_id").where(in_time)
+                 .groupBy("model", *games.columns)
+                 .agg(*[F.max(F.when(F.col("team_id") == F.col(f"{side}_id"), issued))["predicted_pts"].alias(side)
+                        for side in ("low", "high")])
+                 .where("low IS NOT NULL AND high IS NOT NULL"))
+    markets = F.array(
+        F.struct(F.lit("total").alias("market"), F.lit("over").alias("above"), F.lit("under").alias("below"),
+                 F.col("total_line").alias("line"), (low + high).alias("predicted")),
+        F.struct(F.lit("spread").alias("market"), F.col("high_id").cast("string").alias("above"),
+                 F.col("low_id").cast("string").alias("below"), F.col("spread_line").alias("line"),
+                 (high - low).alias("predicted")))
+    line, forecast = F.col("line"), F.col("predicted")
+    return (predicted.select("model", "game_id", "game_date", F.inline(markets))
+            .where((forecast - buffer > line) | (forecast + buffer < line))
+            .select("model", "game_id", "market", "game_date",
+                    F.when(forecast > line, F.col("above")).otherwise(F.col("below")).alias("pick"),
+                    "line", "predicted", F.abs(forecast - line).alias("edge")))

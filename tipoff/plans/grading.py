@@ -3,15 +3,19 @@ reductions, backtests, hit rates, losses and the model leaderboard."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tipoff.operators import grading
+from tipoff.operators import blending, grading
 from tipoff.operators.lineups import SLOTS
 from tipoff.plans.common import League
 from tipoff.plans.features import base_features
 from tipoff.plans.odds import clean_odds_full
 
+log = logging.getLogger(__name__)
+
 BETS = {"over/under": "total", "spread": "spread"}
 CATEGORIES = ("open", "close")
 
@@ -73,6 +77,17 @@ def backtest_moneyline(spark: SparkSession, root: str) -> DataFrame:
     return grading.moneyline_returns(grading.game_pairs(aligned_rows(League(spark, root)), "ml"))
 
 
+def compare_with_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each model's error on totals and margins beside that of the opening and closing lines."""
+    return grading.line_comparison(pairs(League(spark, root)))
+
+
+def bet_sheet(spark: SparkSession, root: str, season: int = 2020, buffer: float = 1.0) -> DataFrame:
+    """Bets each model recommends on opening lines, from what is known the night before."""
+    lg = League(spark, root)
+    return grading.bet_sheet(lg.raw.forecasts, clean_odds_full(lg), season, buffer)
+
+
 def validate_score_args(bet: str, category: str, buffer: float) -> None:
     if bet not in BETS:
         raise ValueError(f"bet must be 'spread' or 'over/under', not {bet!r}")
@@ -158,6 +173,24 @@ def paired_game_losses(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("games"), F.avg(ou).alias("ou_loss"), F.avg(sp).alias("spread_loss"))
 
 
+def blend_weights(spark: SparkSession, root: str, season: int = 2019) -> DataFrame:
+    """Weight of each model in the blend fitted on ``season``."""
+    weights = blending.fit_weights(_forecast_vs_actual(League(spark, root)).where(F.col("season") == season))
+    return spark.createDataFrame(list(weights.items()), "model string, weight double")
+
+
+def blend_forecasts(spark: SparkSession, root: str, season: int = 2020) -> DataFrame:
+    """All models' forecasts of a season as one, weighted by the season before.
+
+    The weights are logged; ``blend_weights`` returns them as a table.
+    """
+    rows = _forecast_vs_actual(League(spark, root))
+    weights = blending.fit_weights(rows.where(F.col("season") == season - 1))
+    for model, weight in weights.items():
+        log.info("weight of %s: %.4f", model, weight)
+    return blending.blend(rows.where(F.col("season") == season), weights)
+
+
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Models ranked per season by error, with closing-total betting results."""
     lg = League(spark, root)

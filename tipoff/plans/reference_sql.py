@@ -628,6 +628,38 @@ SELECT g.model, g.season, g.games, coalesce(bets, 0) AS bets, coalesce(won, 0) A
        coalesce(profit, 0.0e0) AS profit, coalesce(profit / bets, 0.0e0) AS roi
 FROM played_games g LEFT JOIN results r ON g.model = r.model AND g.season = r.season"""
 
+COMPARE_WITH_LINES = "WITH " + ALIGNED_CTE + """
+SELECT model, season, market, line, count(*) AS games, avg(abs(p - a)) AS model_l1, avg(abs(lv - a)) AS line_l1,
+       count(*) FILTER (abs(p - a) < abs(lv - a)) AS closer, avg(abs(lv - a)) - avg(abs(p - a)) AS lead,
+       stddev_samp(abs(lv - a) - abs(p - a)) / sqrt(count(*)) AS lead_se
+FROM markets GROUP BY ALL"""
+
+BET_SHEET = "WITH " + CLEAN_CTE + """,
+known AS (
+  SELECT f.model, f.game_id, f.team_id, f.predicted_pts
+  FROM forecasts f JOIN tg USING (game_id, team_id)
+  WHERE epoch_us(f.issued_at) < epoch_us(CAST(tg.game_date AS TIMESTAMP))
+  QUALIFY row_number() OVER (PARTITION BY f.model, f.game_id, f.team_id
+                             ORDER BY f.issued_at DESC, f.forecast_id DESC) = 1
+),
+two AS (SELECT game_id FROM tg GROUP BY game_id HAVING count(*) = 2 AND count(DISTINCT game_date) = 1),
+sides AS (SELECT k.*, c.game_date, c.ou_open, c.spread_open
+          FROM known k JOIN clean c USING (game_id, team_id) JOIN two USING (game_id)
+          WHERE c.season = 2020 AND k.predicted_pts IS NOT NULL AND c.ou_open IS NOT NULL
+            AND c.spread_open IS NOT NULL),
+offers AS (
+  SELECT a.model, a.game_id, a.game_date, 'total' AS market, 'over' AS above, 'under' AS below,
+         a.ou_open AS line, a.predicted_pts + b.predicted_pts AS predicted
+  FROM sides a JOIN sides b ON a.model = b.model AND a.game_id = b.game_id AND a.team_id < b.team_id
+  UNION ALL
+  SELECT a.model, a.game_id, a.game_date, 'spread', CAST(b.team_id AS VARCHAR), CAST(a.team_id AS VARCHAR),
+         (b.spread_open - a.spread_open) / -2.0, b.predicted_pts - a.predicted_pts
+  FROM sides a JOIN sides b ON a.model = b.model AND a.game_id = b.game_id AND a.team_id < b.team_id
+)
+SELECT model, game_id, market, game_date, CASE WHEN predicted > line THEN above ELSE below END AS pick,
+       line, predicted, abs(predicted - line) AS edge
+FROM offers WHERE predicted - 1 > line OR predicted + 1 < line"""
+
 # Query name -> reference SQL, for every job that has one.
 REFERENCE_SQL = {
     "load_schedule": LOAD_SCHEDULE,
@@ -681,4 +713,6 @@ REFERENCE_SQL = {
     "ambiguous_rating_names": AMBIGUOUS_RATING_NAMES,
     "build_team_form_features": BUILD_TEAM_FORM_FEATURES,
     "backtest_moneyline": BACKTEST_MONEYLINE,
+    "compare_with_lines": COMPARE_WITH_LINES,
+    "bet_sheet": BET_SHEET,
 }
