@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.functions.columns import season_from_id, season_split
-from tipoff.operators import games, sampling
+from tipoff.operators import games, sampling, strengths
 from tipoff.plans.common import League
 
 SCHEDULE_COLUMNS = ["game_id", "team_id", "league_id", "season", "game_date", "team_name",
@@ -86,6 +86,11 @@ def build_team_form_features(spark: SparkSession, root: str) -> DataFrame:
     return games.team_form(League(spark, root).raw.schedule)
 
 
+def team_strength_forecast(spark: SparkSession, root: str, cutoff: int = 3) -> DataFrame:
+    """Both teams' points of every eligible game, from team strengths as known the night before."""
+    return strengths.strength_forecasts(games.games_played_before(League(spark, root).team_games()), cutoff)
+
+
 def ordered_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first ``n`` team games by date, game and team."""
     tg = League(spark, root).team_games()
