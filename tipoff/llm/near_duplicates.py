@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.llm.bagminhash import SLOTS, signatures
-from tipoff.llm.components import connected_components, forest
+from tipoff.llm.components import connected_components, forest, stored
 from tipoff.llm.text import chunks, mix, shingle_hashes, utf8, words
 from tipoff.session import cut_lineage, ship_with_tasks, table_path
 
@@ -151,13 +151,13 @@ def _group_links(docs: DataFrame, members: DataFrame, width: int, threshold: flo
     sizes = members.groupBy("lead").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"))
     parts = F.greatest(F.ceil(F.col("n") / BLOCK_DOCS), F.ceil(F.col("bytes") / BLOCK_BYTES), F.lit(1)).cast("long")
     cells = members.count() // BLOCK_DOCS + 1
-    dealt = cut_lineage(members.join(sizes.select("lead", parts.alias("parts")), "lead").withColumn(
+    dealt = stored(members.join(sizes.select("lead", parts.alias("parts")), "lead").withColumn(
         "part", F.pmod(F.xxhash64("doc_id"), "parts")))
     every = F.explode(F.when((F.col("doc_id") == F.col("lead")) & (F.col("parts") > 1),
                              F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array("part")))
     cell = F.when(F.col("parts") == 1, -1 - F.pmod(F.xxhash64("lead"), F.lit(cells))).otherwise(F.col("lead"))
     blocks = dealt.select("doc_id", "lead", "parts", cell.alias("cell"), every.alias("part"))
-    found = cut_lineage(_with_texts(docs, blocks).groupBy("cell", "part").applyInArrow(
+    found = stored(_with_texts(docs, blocks).groupBy("cell", "part").applyInArrow(
         lambda block: _compare_block(block.combine_chunks(), width, threshold), LINKS))
     links = found.where("b is not null").select("a", "b")
     rest = found.where("b is null").select(F.col("a").alias("doc_id"), "lead")
@@ -203,7 +203,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                                                        F.explode("bands").alias("band"))
     shared = cut_lineage(bands.groupBy("band").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("top"))
                          .where("top > lead"))
-    members = cut_lineage(bands.join(shared, "band").select("lead", "doc_id", "size").distinct())
+    members = stored(bands.join(shared, "band").select("lead", "doc_id", "size").distinct())
     classes = cut_lineage(connected_components(_group_links(docs, members, width, threshold)))
     return (sketch.join(first.select("content", "first_id"), "content")
             .join(classes, F.col("first_id") == F.col("id"), "left")
