@@ -1,9 +1,11 @@
 """Operators on vectors, against all pairs."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tipoff.llm.near_vectors import near_vectors
 from tipoff.llm.top_vectors import top_vectors
+from tipoff.session import cut_lineage
 
 VECTORS = "vec_id long, embedding array<float>, id int, vector int"
 
@@ -42,3 +44,16 @@ def test_top_vectors_with_ties(spark):
     found = top_vectors(df.where("vec_id in (0, 10, 50, 66)"), df).orderBy("query_id", "rank").collect()
     assert [tuple(r) for r in found] == expected
     assert top_vectors(df.where("false"), df).count() == 0 and top_vectors(df, df.where("false")).count() == 0
+
+
+def test_blocks_are_not_shuffled_to_every_other_block(spark, monkeypatch):
+    """More blocks make more pairs to compare, but no more copies of the vectors."""
+    rows, df = table(spark)
+    whole = {r.vec_id: tuple(r) for r in near_vectors(df).collect()}
+    monkeypatch.setattr("tipoff.llm.near_vectors.BLOCK_VECTORS", 6)
+    stored = []
+    monkeypatch.setattr("tipoff.llm.vectors.cut_lineage", lambda df: stored.append(cut_lineage(df)) or stored[-1])
+    assert {r.vec_id: tuple(r) for r in near_vectors(df).collect()} == whole
+    [blocks] = stored
+    assert blocks.count() > 5
+    assert blocks.agg(F.sum(F.length("ids")) / 8).first()[0] == len({tuple(row) for row in rows})

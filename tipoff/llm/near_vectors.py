@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.llm.components import connected_components, forest
-from tipoff.llm.vectors import compare, pack, usable, with_each
+from tipoff.llm.vectors import compare, pack, usable
 from tipoff.session import cut_lineage, ship_with_tasks, table_path
 
 ship_with_tasks(__name__)
@@ -86,8 +86,9 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     Equal vectors are folded into one with a count. The rest are dealt into
     blocks, and every pair of blocks is one tile of 8-bit products. A tile
     returns sums and connecting links, at most two rows per vector, so dense
-    groups cost no more than others. The tiles grow with the square of the
-    number of different vectors.
+    groups cost no more than others. The time for the tiles grows with the
+    square of the number of different vectors; what is shuffled and stored
+    grows with the vectors and the links.
 
     Vectors that are null, zero, or hold null or non-finite components link
     with nothing. Of two vectors of different length, the shorter one counts
@@ -104,10 +105,8 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
         F.min("vec_id").alias("id"), F.count("*").alias("count"), F.first("vector").alias("vector")))
 
     blocks = different.count() // BLOCK_VECTORS + 1
-    single = different.schema["vector"].dataType.elementType.simpleString() == "float"
-    dealt = pack(different, blocks).withColumn("other", with_each(blocks)).select(
-        "*", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    found = cut_lineage(compare(dealt, lambda tile: _link(tile, threshold), single, "a long, b long, n long"))
+    found = cut_lineage(compare(pack(different, blocks), None, lambda tile: _link(tile, threshold),
+                                "a long, b long, n long"))
 
     components = connected_components(found.where("a != b").select("a", "b"))
     sums = found.groupBy("a").agg(F.sum("n").alias("links"))

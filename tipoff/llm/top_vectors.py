@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tipoff.llm.vectors import compare, pack, usable, with_each
+from tipoff.llm.vectors import compare, pack, usable
 from tipoff.session import cut_lineage, ship_with_tasks, table_path
 
 ship_with_tasks(__name__)
@@ -66,12 +66,8 @@ def search(queries: np.ndarray, query_ids: np.ndarray, table: np.ndarray, ids: n
 
 
 def _answer(blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int, scale: int) -> pa.Table:
-    if len(blocks) < 2:  # hashing left one side of this tile empty
-        blocks = [(b[0][:0], b[1][:0], b[2][:0]) for b in blocks * 2]
     (query_ids, _, queries), (ids, _, table) = blocks
-    names, scores = np.zeros((0, k), np.int64), np.zeros((0, k), np.int64)
-    if len(ids) and len(query_ids):
-        names, scores = search(np.floor(queries * scale), query_ids, np.floor(table * scale), ids, k)
+    names, scores = search(np.floor(queries * scale), query_ids, np.floor(table * scale), ids, k)
     there = scores > LOWEST
     return pa.table({"query_id": np.repeat(query_ids, there.sum(axis=1)), "vec_id": names[there],
                      "score": scores[there]})
@@ -100,10 +96,8 @@ def top_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5, scale: int =
 
     asked, held = clean(queries), clean(vectors)
     groups, shards = asked.count() // QUERY_VECTORS + 1, held.count() // SHARD_VECTORS + 1
-    single = held.schema["vector"].dataType.elementType.simpleString() == "float"
-    dealt = (pack(asked, groups, 0).withColumn("j", with_each(shards)).withColumn("i", F.col("block"))
-             .unionByName(pack(held, shards, 1).withColumn("i", with_each(groups)).withColumn("j", F.col("block"))))
-    found = compare(dealt, lambda tile: _answer(tile, k, scale), single, "query_id long, vec_id long, score long")
+    found = compare(pack(asked, groups), pack(held, shards), lambda tile: _answer(tile, k, scale),
+                    "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
