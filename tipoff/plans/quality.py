@@ -14,7 +14,7 @@ def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     lg = League(spark, root)
     return (checks.repeated_rows(lg.raw.schedule, ["game_id", "team_id"], "schedule")
             .unionByName(checks.repeated_rows(lg.raw.boxscores, ["game_id", "team_id", "player_id"], "boxscores"))
-            .unionByName(checks.repeated_player_dates(lg.played()))
+            .unionByName(checks.repeated_player_dates(lg.played(names=False)))
             .unionByName(checks.repeated_rating_names(lg.raw.ratings)))
 
 
