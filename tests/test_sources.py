@@ -134,6 +134,17 @@ def test_export_types_and_file_order(spark, tmp_path):
     assert [(r.row_idx, r.player_name, r.season) for r in ratings.collect()] == [(0, "B", 2015), (5, "A", 2014)]
 
 
+def test_lines_of_exports_stay_where_they_are_read(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text(",player_name,season\n0,B,2015\n")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for sizes that are not known
+    try:
+        plan = read_raw_csv(spark, str(tmp_path), "ratings")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1  # only the headers'
+
+
 def test_export_without_header_is_an_error(spark, tmp_path):
     (tmp_path / "2015-boxscores.csv").write_text("0,1,2,3\n")
     with pytest.raises(Exception, match="no header in"):
