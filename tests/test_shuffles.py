@@ -1,12 +1,17 @@
-"""How often feature jobs move their rows between tasks."""
+"""How jobs move their rows between tasks, and what they store on the way."""
 
 import datetime as dt
 
 from builders import BOX_SCHEMA, SCHEDULE_SCHEMA, box_row, schedule_row
 
+from tipoff.operators.checks import repeated_rows
 from tipoff.plans.features import build_matchup_features
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_and_lineups_move_three_times(spark, tmp_path):
     """By team game, by player for the form, and by game; never as wide rows of lineups."""
     day = dt.date(2014, 11, 1)
@@ -20,3 +25,12 @@ def test_lines_and_lineups_move_three_times(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     # The latest schedule rows are worked out twice, and games counted by team and by game.
     assert plan.count("Exchange hashpartitioning") <= 3 + 2 + 2
+
+
+def test_whole_rows_move_once_to_find_repeated_keys(spark):
+    rows = spark.createDataFrame(
+        [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (2, "b"), (2, None), (3, "a"), (None, "a"), (None, "b")],
+        "k long, v string")
+    found = repeated_rows(rows, ["k"], "rows")
+    assert _plan(found).count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in found.collect()] == [("rows", "2", 3)]

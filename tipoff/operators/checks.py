@@ -3,7 +3,7 @@ clean); ``raise_if_any`` turns one into a hard failure for strict jobs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipoff.operators.games import game_shapes
@@ -17,18 +17,13 @@ def raise_if_any(violations: DataFrame, what: str) -> None:
 
 
 def repeated_rows(df: DataFrame, keys: list[str], check: str) -> DataFrame:
-    """Keys with more than one distinct row (exact copies count once).
+    """Keys with more than one distinct row (exact copies count once); rows without a key are left out.
 
-    One partial aggregate per key compares its least and greatest row: keys
-    where they differ are the (few) candidates, and only their rows are
-    counted exactly after a semi-join. The full table is shuffled once, pre-
-    aggregated, rather than deduplicated whole and then grouped again.
+    Whole rows are dealt out once, by key. Most keys have a single row and go
+    there; the rest are compared and counted where they are.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    candidates = (df.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-                  .where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(*keys))
-    counted = (df.join(candidates, keys, "left_semi").distinct()
-               .groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+    rows = df.dropna(subset=keys).withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    counted = rows.where("_rows > 1").drop("_rows").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     return counted.where(F.col("n") > 1).select(
         F.lit(check).alias("check"),
         F.concat_ws("|", *[F.col(k).cast("string") for k in keys]).alias("key_text"),
