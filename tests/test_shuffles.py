@@ -6,6 +6,7 @@ from builders import BOX_SCHEMA, SCHEDULE_SCHEMA, box_row, schedule_row
 
 from tipoff.operators.checks import repeated_rows
 from tipoff.plans.features import build_matchup_features
+from tipoff.plans.ingest import merge_refetches
 
 
 def _plan(df):
@@ -34,3 +35,11 @@ def test_whole_rows_move_once_to_find_repeated_keys(spark):
     found = repeated_rows(rows, ["k"], "rows")
     assert _plan(found).count("Exchange hashpartitioning") == 1
     assert [tuple(r) for r in found.collect()] == [("rows", "2", 3)]
+
+
+def test_fetched_lines_are_not_sorted_where_they_are_read(spark):
+    """A task that reads a large file would hold all its lines in memory."""
+    lines = spark.createDataFrame([box_row(1, 10, 5, "12:00")], BOX_SCHEMA)
+    plan = _plan(merge_refetches(lines, lines))
+    before_exchange = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "Sort" not in before_exchange and "Aggregate" not in before_exchange

@@ -40,16 +40,19 @@ def merge_refetches(table: DataFrame, fetched: DataFrame) -> DataFrame:
     """Latest line per (game, team, player) over the stored table and fetched
     payload lines; on equal fetch times the stored row wins. A stored table
     that already carries ``source`` keeps it, so merging the same payloads
-    again changes nothing."""
+    again changes nothing.
+
+    Lines are dealt out by key before the latest are taken: combining them where
+    they are read would sort all lines of an input file in memory."""
     cols = ["game_id", "team_id", "player_id", "player_name", "start_position", "min", *BOX_STATS, "fetched_at"]
     source = F.col("source") if "source" in table.columns else F.lit("table")
     stored = (table.select(*cols, source.alias("source"))
               .withColumn("start_position", F.when(F.col("start_position") != "", F.col("start_position")))
               .withColumn("_rank", F.lit(1)))
     new = fetched.select(*cols).withColumn("source", F.lit("payload")).withColumn("_rank", F.lit(0))
-    both = stored.unionByName(new)
-    return latest_per_key(both, ["game_id", "team_id", "player_id"], ["fetched_at", "_rank"]).select(
-        *MERGED_COLUMNS)
+    key = ["game_id", "team_id", "player_id"]
+    both = stored.unionByName(new).repartition(*key)
+    return latest_per_key(both, key, ["fetched_at", "_rank"]).select(*MERGED_COLUMNS)
 
 
 def upsert_boxscore_refetches(spark: SparkSession, root: str) -> DataFrame:
