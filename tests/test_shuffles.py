@@ -5,6 +5,7 @@ import datetime as dt
 from builders import BOX_SCHEMA, SCHEDULE_SCHEMA, box_row, schedule_row
 
 from tipoff.operators.checks import repeated_rows
+from tipoff.plans.common import League
 from tipoff.plans.features import build_matchup_features
 from tipoff.plans.ingest import merge_refetches
 
@@ -43,3 +44,13 @@ def test_fetched_lines_are_not_sorted_where_they_are_read(spark):
     plan = _plan(merge_refetches(lines, lines))
     before_exchange = plan[plan.rindex("Exchange hashpartitioning"):]
     assert "Sort" not in before_exchange and "Aggregate" not in before_exchange
+
+
+def test_played_lines_are_stored_by_column(spark, tmp_path):
+    day = dt.date(2014, 11, 1)
+    spark.createDataFrame([schedule_row(1, 10, day)], SCHEDULE_SCHEMA).write.parquet(f"{tmp_path}/schedule.parquet")
+    spark.createDataFrame([box_row(1, 10, 5, "12:00"), box_row(1, 10, 6, None)], BOX_SCHEMA).write.parquet(
+        f"{tmp_path}/boxscores.parquet")
+    names = League(spark, str(tmp_path)).store_played().crosswalk()
+    assert [tuple(r) for r in names.collect()] == [("00", 2015, 5, "Player 5")]
+    assert "ReadSchema: struct<player_id:bigint,player_name:string,league_id:string,season:int>" in _plan(names)
